@@ -24,7 +24,7 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and v != v:
         return None
@@ -61,7 +61,7 @@ def spark_rows(df) -> list[tuple]:
 def sql_rows(sql: str, tables_dir: str, columns: list[str]) -> list[tuple]:
     frame = duckdb_frame(sql, tables_dir)
     frame = frame[columns]
-    rows = [tuple(None if (isinstance(v, float) and v != v) or v is pd.NaT else v for v in r)
+    rows = [tuple(None if (isinstance(v, float) and v != v) or v is pd.NaT or v is pd.NA else v for v in r)
             for r in frame.itertuples(index=False, name=None)]
     return normalized_rows(rows)
 
