@@ -20,14 +20,14 @@ from rewardlens.sources import tables
 
 # Shared SQL steps: known users, whole-second UTC times, route ids, session numbers.
 SESSIONIZED_SQL = """
-WITH kept AS (
+WITH {prelude}kept AS (
   SELECT user_id, http_method, http_path,
          make_timestamp(epoch_us("timestamp") - ((epoch_us("timestamp") % 1000000) + 1000000) % 1000000) AS ts,
          CASE WHEN http_method = 'GET' AND starts_with(http_path, '/campaigns/')
               THEN split_part(http_path, '/', 3) END AS campaign_id,
          CASE WHEN http_method = 'POST' AND starts_with(http_path, '/rewards/')
               THEN split_part(http_path, '/', 3) END AS reward_id
-  FROM http_log WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL
+  FROM {source} WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL
 ), lagged AS (
   SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM kept
 ), flagged AS (
@@ -39,12 +39,14 @@ WITH kept AS (
 )"""
 
 
-def _sessionized(gap_op: str = ">") -> str:
-    return SESSIONIZED_SQL.replace("> {gap}", f"{gap_op} 300")
+def _sessionized(gap_op: str = ">", source: str = "http_log", prelude: str = "") -> str:
+    """The shared CTEs; ``prelude`` adds CTEs in front, ``source`` names the request relation."""
+    return (SESSIONIZED_SQL.replace("> {gap}", f"{gap_op} 300").replace("{source}", source)
+            .replace("{prelude}", prelude))
 
 
 # Report rows per session; {flag} is the attribution test, {keep} the session filter.
-_REPORT_SQL = _sessionized() + """, bounds AS (
+_REPORT_TAIL_SQL = """, bounds AS (
   SELECT user_id, session_id, min(ts) AS session_start, max(ts) AS session_end,
          coalesce(array_to_string(list_sort(list_distinct(list(campaign_id))), ','), '') AS campaigns,
          coalesce(array_to_string(list_sort(list_distinct(list(reward_id))), ','), '') AS rewards_issued,
@@ -70,7 +72,16 @@ FROM bounds b LEFT JOIN hits h ON b.user_id = h.user_id AND b.session_id = h.ses
 WHERE {keep}
 """
 
-SESSION_ATTRIBUTION_SQL = _REPORT_SQL.format(flag="TRUE", keep="n_views > 0 AND n_issues > 0")
+
+
+def report_sql(flag: str = "TRUE", keep: str = "n_views > 0 AND n_issues > 0", source: str = "http_log",
+               prelude: str = "") -> str:
+    """SQL of the session report over ``source``."""
+    return _sessionized(source=source, prelude=prelude) + _REPORT_TAIL_SQL.format(flag=flag, keep=keep)
+
+
+_REPORT_SQL = _sessionized() + _REPORT_TAIL_SQL
+SESSION_ATTRIBUTION_SQL = report_sql()
 SESSION_ATTRIBUTION_ORDERED_SQL = _REPORT_SQL.format(
     flag="v.first_view < i.last_issue", keep="n_views > 0 AND n_issues > 0")
 SESSION_REPORT_ALL_SQL = _REPORT_SQL.format(flag="TRUE", keep="TRUE")
