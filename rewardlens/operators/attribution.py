@@ -1,16 +1,19 @@
 """Session attribution: did a campaign the user viewed offer a reward issued in the session?
 
-Plan.  Sessionized requests are first reduced to one row per
-``(user, session, campaign id text, reward id text)`` with the least and
-greatest time and a row count.  That reduction is one shuffle whose output
-every later branch reads (Spark reuses the identical exchange), so the log
-is sorted and windowed once.  From it:
-
-* the session rows: bounds and the sorted distinct id lists;
-* the flag: issued rewards are joined to the mapping by reward id (a reward
-  sits in few campaigns, so this fans out little) and semi-joined to the
-  session's viewed campaigns.  No campaign-by-reward pairs are enumerated
-  and no list of ids is collected to find a match.
+Plan.  Requests are reduced to one row per ``(user, session, campaign id
+text, reward id text)`` with the least and greatest time and a row count
+(``routed_sessions``: the log is windowed once and the reduced fragments are
+checkpointed).  From that table:
+
+* the session rows: bounds, the sorted distinct id lists and the session's
+  viewed campaign ids and issued reward ids with their times;
+* the flag: each issued reward is joined to the mapping by reward id (a
+  reward sits in few campaigns, so this fans out little) and the offering
+  campaigns are tested against the session's views.  No campaign-by-reward
+  pairs are emitted; the plan is one chain, so nothing is computed twice.
+
+``matched_pairs`` and ``attributed_sessions`` give the same answer as a pure
+join plan, used where the pairs themselves are wanted.
 
 For the ordered reading, a pair counts when the campaign's first view in the
 session is strictly earlier than the reward's last issue, which is exactly
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from rewardlens.functions.routes import strict_int
 from rewardlens.functions.times import instant
 from rewardlens.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-from rewardlens.operators.sessions import BUCKET_SECONDS, SESSION_GAP_SECONDS, request_sessions
+from rewardlens.operators.sessions import BUCKET_SECONDS, SESSION_GAP_SECONDS, routed_sessions
 
 SESSION_KEYS = ["user_id", "session_id"]
 
@@ -87,6 +90,55 @@ def attributed_sessions(routes: DataFrame, mapping: DataFrame, ordered: bool = F
     return matched_pairs(routes, mapping, ordered, broadcast_max_rows).select(*SESSION_KEYS).distinct()
 
 
+def session_rows(routes: DataFrame) -> DataFrame:
+    """Per session: bounds, requests, sorted distinct id texts, and the viewed and issued INT ids with times.
+
+    ``views`` holds ``(id, t)`` with each viewed campaign's first view time,
+    ``issues`` each issued reward's last issue time; both come from the
+    route table, which has one row per distinct id text in the session.
+    """
+    c, r = strict_int("campaign_id"), strict_int("reward_id")
+    return (routes.groupBy(*SESSION_KEYS)
+            .agg(F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end"),
+                 F.sum("rows").alias("requests"),
+                 F.array_sort(F.collect_set("campaign_id")).alias("campaign_ids"),
+                 F.array_sort(F.collect_set("reward_id")).alias("reward_ids"),
+                 F.collect_list(F.when(c.isNotNull(), F.struct(c.alias("id"), F.col("first_time").alias("t"))))
+                 .alias("views"),
+                 F.collect_list(F.when(r.isNotNull(), F.struct(r.alias("id"), F.col("last_time").alias("t"))))
+                 .alias("issues")))
+
+
+# Spread of NULL join keys over partitions when the mapping is not broadcast.
+NULL_KEY_SALT = 1024
+
+
+def flag_sessions(sessions: DataFrame, mapping: DataFrame, ordered: bool = False,
+                  broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Adds ``reward_driven_by_campaign_view`` to per-session rows with ``views`` and ``issues``.
+
+    Each issued reward is looked up in the mapping (a reward sits in few
+    campaigns) and the campaigns offering it are tested against the
+    session's views.  With a broadcast mapping the rows stay partitioned by
+    session, so regrouping them needs no shuffle.
+    """
+    links = broadcast_if_small(distinct_links(mapping), broadcast_max_rows)
+    keep = [c for c in sessions.columns if c not in SESSION_KEYS]
+    exploded = sessions.select("*", F.explode_outer("issues").alias("_i"))
+    salt = -1 - F.pmod(F.xxhash64(*SESSION_KEYS), F.lit(NULL_KEY_SALT))
+    exploded = exploded.withColumn("_k", F.coalesce(F.col("_i.id").cast("long"), salt))
+    joined = exploded.join(links, (exploded["_k"] == links["reward_id"].cast("long")) & exploded["_i"].isNotNull(),
+                           "left")
+
+    def offered_view(v):
+        hit = v["id"] == F.col("campaign_id")
+        return hit & (v["t"] < F.col("_i.t")) if ordered else hit
+
+    hit = F.coalesce(F.exists("views", offered_view), F.lit(False))
+    return (joined.groupBy(*SESSION_KEYS)
+            .agg(*[F.first(c).alias(c) for c in keep], F.bool_or(hit).alias("reward_driven_by_campaign_view")))
+
+
 def session_report(log: DataFrame, mapping: DataFrame, ordered: bool = False, keep_all: bool = False,
                    start: str | dt.datetime | None = None, end: str | dt.datetime | None = None,
                    gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
@@ -100,22 +152,19 @@ def session_report(log: DataFrame, mapping: DataFrame, ordered: bool = False, ke
     strictly before the issue).  ``start``/``end`` keep sessions starting in
     that closed UTC range; sessions are formed over the whole log first.
     """
-    sessions = request_sessions(log, gap_seconds, split_on_equal, bucket_seconds)
-    routes = session_routes(sessions)
-    lists = session_lists(routes)
+    sessions = session_rows(routed_sessions(log, gap_seconds, split_on_equal, bucket_seconds))
     if not keep_all:
-        lists = lists.where((F.size("campaign_ids") > 0) & (F.size("reward_ids") > 0))
+        sessions = sessions.where((F.size("campaign_ids") > 0) & (F.size("reward_ids") > 0))
     if start is not None:
-        lists = lists.where(F.col("session_start") >= F.lit(instant(start)))
+        sessions = sessions.where(F.col("session_start") >= F.lit(instant(start)))
     if end is not None:
-        lists = lists.where(F.col("session_start") <= F.lit(instant(end)))
-    flagged = attributed_sessions(routes, mapping, ordered, broadcast_max_rows).withColumn("_hit", F.lit(True))
-    report = lists.join(flagged, SESSION_KEYS, "left")
+        sessions = sessions.where(F.col("session_start") <= F.lit(instant(end)))
+    report = flag_sessions(sessions, mapping, ordered, broadcast_max_rows)
     columns = [
         "user_id", "session_start", "session_end",
         F.array_join("campaign_ids", ",").alias("campaigns"),
         F.array_join("reward_ids", ",").alias("rewards_issued"),
-        F.coalesce(F.col("_hit"), F.lit(False)).alias("reward_driven_by_campaign_view"),
+        "reward_driven_by_campaign_view",
     ]
     if with_session_id:
         columns.insert(1, "session_id")

@@ -21,7 +21,11 @@ from rewardlens.functions.times import (LOCAL_OFFSET_HOURS, local_date, local_ho
 from rewardlens.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 
 REDEEMED = "redeemed"
-SLOT_ORDER = [F.desc("no_of_transactions"), F.asc("date"), F.asc("time")]
+
+
+def slot_order() -> list[F.Column]:
+    """Busiest slot first, then date and hour ascending."""
+    return [F.desc("no_of_transactions"), F.asc("date"), F.asc("time")]
 
 
 def campaign_reward_weights(rewards: DataFrame, campaigns: DataFrame, campaign_id: int) -> DataFrame:
@@ -54,7 +58,7 @@ def campaign_hourly_activity(transactions: DataFrame, rewards: DataFrame, campai
     return (joined.groupBy(local_date("ts", offset_hours).alias("date"), local_hour("ts", offset_hours).alias("time"))
             .agg(F.sum("weight").cast("long").alias("no_of_transactions"))
             .select("no_of_transactions", "date", "time")
-            .orderBy(*SLOT_ORDER))
+            .orderBy(*slot_order()))
 
 
 def smallest_campaign_id(campaigns: DataFrame) -> int:

@@ -8,10 +8,14 @@ share a session.  Sessions are numbered per user from 1 in time order.
 Skew.  A plain ``Window.partitionBy(user)`` sorts every request of a user in
 one task, and one account (a kiosk, a crawler) can hold a third of all rows.
 Here the window runs over ``(user, time bucket)`` instead, so a heavy user's
-history is spread over many tasks.  Each bucket is then stitched to the
-previous non-empty bucket of the same user through a per-bucket summary
-table, which has at most one row per user and bucket and is windowed per
-user.  The result is exactly that of the per-user window.
+history is spread over many tasks.  Buckets are then stitched together per
+user through a small table with one row per user and bucket (or per
+segment), which is the only thing windowed per user.  The result is exactly
+that of the per-user window.
+
+Two forms: ``sessionize`` numbers every row (for row-level outputs), and
+``keyed_sessions`` reduces rows to per-session groups of chosen keys, which
+is all the session reports need and windows the log only once.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rewardlens.context import shared_root
 from rewardlens.functions.numbers import floor_div
 from rewardlens.functions.routes import campaign_view_id, reward_issue_id
 from rewardlens.functions.times import MICROS_PER_SECOND, whole_seconds
@@ -88,6 +93,94 @@ def sessionize(events: DataFrame, user_col: str = "user_id", time_col: str = "ti
             .drop("_t", "_b", "_prev", "_brk", "_run", "_prev_last", "_head", "_offset"))
 
 
+def session_fragments(events: DataFrame, keys: list[str], user_col: str = "user_id", time_col: str = "timestamp",
+                      gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
+                      bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Rows reduced to fragments: one per user, time bucket, segment within the bucket and ``keys``.
+
+    A segment is a run of the bucket's rows without a breaking gap.  Each
+    fragment carries ``_first``/``_last`` (epoch microseconds) and ``rows``.
+    The log is windowed once, over ``(user, bucket)``; no per-user window
+    touches raw rows.
+    """
+    gap = gap_seconds * MICROS_PER_SECOND
+    width = bucket_seconds * MICROS_PER_SECOND
+    rows = (events
+            .withColumn("_t", F.unix_micros(F.col(time_col)))
+            .withColumn("_b", floor_div(F.col("_t"), width)))
+    in_bucket = Window.partitionBy(user_col, "_b").orderBy("_t")
+    rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket))
+    rows = rows.withColumn(
+        "_brk", F.when(F.col("_prev").isNotNull() & _gap_breaks(F.col("_t"), F.col("_prev"), gap, split_on_equal), 1)
+        .otherwise(0))
+    rows = rows.withColumn(
+        "_seg", F.sum("_brk").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (rows.groupBy(user_col, "_b", "_seg", *keys)
+            .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("rows")))
+
+
+def stitch_fragments(fragments: DataFrame, keys: list[str], user_col: str = "user_id",
+                     gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False) -> DataFrame:
+    """Fragments merged into sessions: ``user, session_id, *keys, first_time, last_time, rows``.
+
+    Segments (one row per user, bucket and segment) are numbered with a
+    per-user window; a user has about one segment per session plus one per
+    active bucket, never one per request.
+    """
+    gap = gap_seconds * MICROS_PER_SECOND
+    segments = (fragments.groupBy(user_col, "_b", "_seg")
+                .agg(F.min("_first").alias("_sf"), F.max("_last").alias("_sl")))
+    per_user = Window.partitionBy(user_col).orderBy("_sf")
+    segments = segments.withColumn("_pl", F.lag("_sl").over(per_user))
+    segments = segments.withColumn(
+        "_new", F.when(F.col("_pl").isNull() | _gap_breaks(F.col("_sf"), F.col("_pl"), gap, split_on_equal), 1)
+        .otherwise(0))
+    segments = segments.withColumn(
+        "session_id", F.sum("_new").over(per_user.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    joined = fragments.join(segments.select(user_col, "_b", "_seg", "session_id"), [user_col, "_b", "_seg"])
+    return (joined.groupBy(user_col, "session_id", *keys)
+            .agg(F.timestamp_micros(F.min("_first")).alias("first_time"),
+                 F.timestamp_micros(F.max("_last")).alias("last_time"),
+                 F.sum("rows").alias("rows")))
+
+
+def keyed_sessions(events: DataFrame, keys: list[str], gap_seconds: int = SESSION_GAP_SECONDS,
+                   split_on_equal: bool = False, bucket_seconds: int = BUCKET_SECONDS,
+                   checkpoint: bool = True) -> DataFrame:
+    """``user_id, session_id, *keys, first_time, last_time, rows`` from cleaned events.
+
+    The fragment table is checkpointed (reliably, under the shared
+    checkpoint folder): stitching reads it twice, and a lost executor then
+    resumes from it instead of the raw log.
+    """
+    fragments = session_fragments(events, keys, gap_seconds=gap_seconds, split_on_equal=split_on_equal,
+                                  bucket_seconds=bucket_seconds)
+    if checkpoint:
+        shared_root(events.sparkSession)
+        fragments = fragments.checkpoint()
+    return stitch_fragments(fragments, keys, gap_seconds=gap_seconds, split_on_equal=split_on_equal)
+
+
+def session_bounds(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
+                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """``user_id, session_id, session_start, session_end, requests`` for every session of the log."""
+    events = clean_requests(log).select("user_id", "timestamp")
+    s = keyed_sessions(events, [], gap_seconds, split_on_equal, bucket_seconds)
+    return s.select("user_id", "session_id", F.col("first_time").alias("session_start"),
+                    F.col("last_time").alias("session_end"), F.col("rows").alias("requests"))
+
+
+def routed_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
+                    bucket_seconds: int = BUCKET_SECONDS, checkpoint: bool = True) -> DataFrame:
+    """Per session and (campaign id, reward id) texts seen together: times and request count.
+
+    ``user_id, session_id, campaign_id, reward_id, first_time, last_time, rows``.
+    """
+    events = with_route_ids(clean_requests(log)).select("user_id", "timestamp", "campaign_id", "reward_id")
+    return keyed_sessions(events, ["campaign_id", "reward_id"], gap_seconds, split_on_equal, bucket_seconds,
+                          checkpoint)
+
+
 def request_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
                      bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Known-user requests, whole-second times, route ids and session numbers."""

@@ -16,7 +16,7 @@ from rewardlens.functions.routes import (CAMPAIGN_VIEW, REWARD_ISSUE, REWARD_VIE
                                          path_field, reward_issue_id, strict_int)
 from rewardlens.functions.times import MICROS_PER_SECOND, local_date, whole_seconds
 from rewardlens.operators.joins import broadcast_if_small
-from rewardlens.operators.sessions import SESSION_GAP_SECONDS, clean_requests, request_sessions, sessionize
+from rewardlens.operators.sessions import SESSION_GAP_SECONDS, clean_requests, session_bounds, sessionize
 from rewardlens.sources import tables
 
 _ROUTES_SQL = """
@@ -250,8 +250,8 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str, relative_err
 def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per Singapore date of session start: session count and approximate p50, p90, p99 durations (s)."""
     pin_utc(spark)
-    s = request_sessions(tables.http_log(spark, tables_dir))
-    sessions = s.groupBy("user_id", "session_id").agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"))
+    sessions = session_bounds(tables.http_log(spark, tables_dir)).select(
+        F.col("session_start").alias("start"), F.col("session_end").alias("end"))
     duration = (F.unix_seconds("end") - F.unix_seconds("start")).cast("double")
     q = F.percentile_approx(duration, [0.5, 0.9, 0.99], accuracy)
     per_day = sessions.groupBy(local_date("start").alias("date")).agg(

@@ -8,14 +8,16 @@ suite runs them in DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rewardlens.context import pin_utc
 from rewardlens.functions.routes import strict_int
 from rewardlens.functions.times import local_date
 from rewardlens.operators import attribution as attr
-from rewardlens.operators.sessions import request_sessions, session_summary
+from rewardlens.operators.joins import broadcast_if_small
+from rewardlens.operators.sessions import clean_requests, request_sessions, routed_sessions, with_route_ids
+from rewardlens.operators.sessions import session_bounds as session_bounds_table
 from rewardlens.sources import tables
 
 # Shared SQL steps: known users, whole-second UTC times, route ids, session numbers.
@@ -163,64 +165,62 @@ def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sessionize_strict_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions where a gap of 300 s or more ends the session; one row per session."""
     pin_utc(spark)
-    s = request_sessions(tables.http_log(spark, tables_dir), split_on_equal=True)
-    return session_summary(s).drop("session_id")
+    s = session_bounds_table(tables.http_log(spark, tables_dir), split_on_equal=True)
+    return s.drop("session_id")
 
 
 def session_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (session, campaign id, reward id) rows with the session's first and last time."""
     pin_utc(spark)
-    s = request_sessions(tables.http_log(spark, tables_dir))
-    routes = attr.session_routes(s)
-    bounds = routes.groupBy(*attr.SESSION_KEYS).agg(
-        F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end"))
-    return (routes.select(*attr.SESSION_KEYS, "campaign_id", "reward_id")
-            .join(bounds, attr.SESSION_KEYS)
-            .select("user_id", "session_id", "session_start", "session_end", "campaign_id", "reward_id"))
+    routes = routed_sessions(tables.http_log(spark, tables_dir))
+    w = Window.partitionBy(*attr.SESSION_KEYS)
+    return routes.select("user_id", "session_id", F.min("first_time").over(w).alias("session_start"),
+                         F.max("last_time").over(w).alias("session_end"), "campaign_id", "reward_id")
 
 
-def _pairs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    s = request_sessions(tables.http_log(spark, tables_dir))
-    routes = attr.session_routes(s)
-    bounds = routes.groupBy(*attr.SESSION_KEYS).agg(
-        F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end"))
-    views = routes.where(F.col("campaign_id").isNotNull()).select(*attr.SESSION_KEYS, "campaign_id").distinct()
-    issues = routes.where(F.col("reward_id").isNotNull()).select(*attr.SESSION_KEYS, "reward_id").distinct()
-    pairs = (views.join(issues, attr.SESSION_KEYS).join(bounds, attr.SESSION_KEYS)
-             .select("user_id", "session_id", "session_start", "session_end", "campaign_id", "reward_id"))
-    return pairs, routes
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct in-session (campaign id text, reward id text) pairs with the session's bounds.
 
+    The pairs are the output itself, so their number is views x issues per
+    session by definition; only sessions with both kinds produce any.
+    """
+    routes = routed_sessions(tables.http_log(spark, tables_dir))
+    lists = routes.groupBy(*attr.SESSION_KEYS).agg(
+        F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end"),
+        F.collect_set("campaign_id").alias("_cs"), F.collect_set("reward_id").alias("_rs"))
+    both = lists.where((F.size("_cs") > 0) & (F.size("_rs") > 0))
+    return (both.select(*attr.SESSION_KEYS, "session_start", "session_end",
+                        F.explode("_cs").alias("campaign_id"), "_rs")
+            .select("user_id", "session_id", "session_start", "session_end", "campaign_id",
+                    F.explode("_rs").alias("reward_id")))
 
-def session_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct viewed campaign paired with every distinct issued reward of a session.
 
-    The output is the pairs themselves, so its size is views x issues per
-    session by definition; the flagging jobs avoid building it.
-    """
+def session_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct viewed campaign paired with every distinct issued reward of a session."""
     pin_utc(spark)
-    return _pairs(spark, tables_dir)[0]
+    return _pairs(spark, tables_dir)
 
 
 def pair_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The in-session pairs, each flagged 1 when the mapping links campaign and reward."""
     pin_utc(spark)
-    pairs, _ = _pairs(spark, tables_dir)
+    pairs = _pairs(spark, tables_dir)
     links = attr.distinct_links(tables.mapping(spark, tables_dir)).withColumn("_hit", F.lit(1))
-    keyed = pairs.withColumns({"_c": F.col("campaign_id"), "_r": F.col("reward_id")})
-    keyed = keyed.withColumns({"_c": strict_int("_c"), "_r": strict_int("_r")})
-    flagged = keyed.join(links, (keyed["_c"] == links["campaign_id"]) & (keyed["_r"] == links["reward_id"]), "left")
-    return flagged.select(
-        keyed["user_id"], keyed["session_id"], keyed["session_start"], keyed["session_end"],
-        keyed["campaign_id"], keyed["reward_id"],
-        F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("reward_driven_by_campaign_view"))
+    links = broadcast_if_small(links.select(F.col("campaign_id").alias("_lc"), F.col("reward_id").alias("_lr"),
+                                            "_hit"))
+    keyed = pairs.withColumns({"_c": strict_int("campaign_id"), "_r": strict_int("reward_id")})
+    flagged = keyed.join(links, (F.col("_c") == F.col("_lc")) & (F.col("_r") == F.col("_lr")), "left")
+    return flagged.select("user_id", "session_id", "session_start", "session_end", "campaign_id", "reward_id",
+                          F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("reward_driven_by_campaign_view"))
 
 
 def join_composite_self(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session with views and issues: their row counts and views x issues, without building the pairs."""
     pin_utc(spark)
-    s = request_sessions(tables.http_log(spark, tables_dir))
-    counts = s.groupBy(*attr.SESSION_KEYS).agg(
-        F.count("campaign_id").alias("views"), F.count("reward_id").alias("issues"))
+    routes = routed_sessions(tables.http_log(spark, tables_dir))
+    counts = routes.groupBy(*attr.SESSION_KEYS).agg(
+        F.sum(F.when(F.col("campaign_id").isNotNull(), F.col("rows")).otherwise(0)).alias("views"),
+        F.sum(F.when(F.col("reward_id").isNotNull(), F.col("rows")).otherwise(0)).alias("issues"))
     return (counts.where((F.col("views") > 0) & (F.col("issues") > 0))
             .withColumn("pairs", F.col("views") * F.col("issues")))
 
@@ -261,12 +261,13 @@ def any_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def engagement_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per Singapore date: active users, sessions started, requests, campaign views and reward issues."""
     pin_utc(spark)
-    s = request_sessions(tables.http_log(spark, tables_dir)).withColumn("date", local_date("timestamp"))
-    daily = s.groupBy("date").agg(
+    log = tables.http_log(spark, tables_dir)
+    rows = with_route_ids(clean_requests(log)).withColumn("date", local_date("timestamp"))
+    daily = rows.groupBy("date").agg(
         F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("requests"),
         F.count("campaign_id").alias("views"), F.count("reward_id").alias("issues"))
-    starts = (s.groupBy(*attr.SESSION_KEYS).agg(F.min("timestamp").alias("start"))
-              .groupBy(local_date("start").alias("date")).agg(F.count(F.lit(1)).alias("sessions")))
+    starts = (session_bounds_table(log).groupBy(local_date("session_start").alias("date"))
+              .agg(F.count(F.lit(1)).alias("sessions")))
     return (daily.join(starts, "date", "left")
             .select("date", "active_users", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
                     "requests", "views", "issues"))

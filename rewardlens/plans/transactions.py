@@ -291,7 +291,7 @@ def peak_engagement(spark: SparkSession, tables_dir: str, campaign_id: int | Non
     database = database or new_database(spark, "reports")
     slots = _slots(spark, tables_dir, campaign_id, start, end)
     stored = reports.store_result(spark, slots, f"`{database}`.{RESULT_TABLE}", RESULT_COLUMNS)
-    return stored.orderBy(*reports.SLOT_ORDER)
+    return stored.orderBy(*reports.slot_order())
 
 
 def peak_engagement_local_bounds(spark: SparkSession, tables_dir: str, campaign_id: int | None = None,
