@@ -93,9 +93,9 @@ def attributed_sessions(routes: DataFrame, mapping: DataFrame, ordered: bool = F
 def session_rows(routes: DataFrame) -> DataFrame:
     """Per session: bounds, requests, sorted distinct id texts, and the viewed and issued INT ids with times.
 
-    ``views`` holds ``(id, t)`` with each viewed campaign's first view time,
-    ``issues`` each issued reward's last issue time; both come from the
-    route table, which has one row per distinct id text in the session.
+    ``views`` holds ``(id, t)`` with a viewed campaign's first view time,
+    ``issues`` an issued reward's last issue time, once per route row (an id
+    may repeat, once per time bucket it was seen in, which changes no test).
     """
     c, r = strict_int("campaign_id"), strict_int("reward_id")
     return (routes.groupBy(*SESSION_KEYS)
@@ -152,7 +152,8 @@ def session_report(log: DataFrame, mapping: DataFrame, ordered: bool = False, ke
     strictly before the issue).  ``start``/``end`` keep sessions starting in
     that closed UTC range; sessions are formed over the whole log first.
     """
-    sessions = session_rows(routed_sessions(log, gap_seconds, split_on_equal, bucket_seconds))
+    routes = routed_sessions(log, gap_seconds, split_on_equal, bucket_seconds, merge=False)
+    sessions = session_rows(routes)
     if not keep_all:
         sessions = sessions.where((F.size("campaign_ids") > 0) & (F.size("reward_ids") > 0))
     if start is not None:

@@ -6,10 +6,10 @@ into a fixed number of buckets, numbered within each bucket by a window,
 and shifted by the bucket's offset (a running total over the bucket sizes,
 one row per bucket).
 
-Top-k of unseen rewards is exact: ALS ranks the ``k + m`` best rewards per
-user, where ``m`` is the largest number of rewards any user has already
-seen, so after removing a user's seen rewards at least ``k`` (or all
-remaining) candidates are left.
+Top-k of unseen rewards is exact: ALS ranks at least ``k + m`` rewards for a
+user who has seen ``m``, so after removing the seen ones at least ``k`` (or
+all remaining) candidates are left.  Users are scored in groups of similar
+``m`` (powers of two), so one heavy user does not widen everyone's lists.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rewardlens.context import shared_root
 from rewardlens.operators.joins import broadcast_if_small
 
 ID_BUCKETS = 256
@@ -49,17 +50,34 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 def fit_als(data: DataFrame, rating_col: str, implicit: bool = False, rank: int = 10, max_iter: int = 15,
             reg_param: float = 0.1, alpha: float = 10.0, seed: int = 7) -> ALSModel:
     """Fit ALS on ``(user, item, rating_col)`` with integer ``user`` and ``item``."""
+    # Factor blocks follow the cluster's parallelism, so each task holds a slice.
+    blocks = max(1, data.sparkSession.sparkContext.defaultParallelism)
     als = ALS(userCol="user", itemCol="item", ratingCol=rating_col, rank=rank, maxIter=max_iter, regParam=reg_param,
-              implicitPrefs=implicit, alpha=alpha, coldStartStrategy="drop", nonnegative=implicit, seed=seed)
+              implicitPrefs=implicit, alpha=alpha, coldStartStrategy="drop", nonnegative=implicit, seed=seed,
+              numUserBlocks=blocks, numItemBlocks=blocks)
     return als.fit(data)
 
 
 def top_unseen(model: ALSModel, seen: DataFrame, k: int) -> DataFrame:
-    """``user, item, rank, score``: each user's k best items not in ``seen`` (``user, item``)."""
-    most_seen = seen.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_seen))
-    flat = recs.select("user", F.explode("recommendations").alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
+    """``user, item, rank, score``: each user's k best items not in ``seen`` (``user, item``).
+
+    Users are grouped by the power of two that bounds how many items they
+    have seen; each group is scored for ``k + 2^tier`` items, which leaves at
+    least k unseen candidates for every member (or all remaining items).  A
+    heavy user thus never inflates everyone's candidate lists.
+    """
+    per_user = seen.groupBy("user").agg(F.count(F.lit(1)).alias("_n"))
+    per_user = per_user.withColumn("_tier", F.ceil(F.log2(F.greatest(F.col("_n"), F.lit(1)))).cast("int"))
+    tiers = [r._tier for r in per_user.select("_tier").distinct().collect()]
+    parts = []
+    for tier in sorted(tiers):
+        members = per_user.where(F.col("_tier") == tier).select("user")
+        recs = model.recommendForUserSubset(members, k + 2 ** tier)
+        parts.append(recs.select("user", F.explode("recommendations").alias("r")))
+    flat = parts[0]
+    for part in parts[1:]:
+        flat = flat.unionByName(part)
+    flat = flat.select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
     unseen = flat.join(seen.select("user", "item"), ["user", "item"], "left_anti")
     ranked = unseen.withColumn(
         "rank", F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))))
@@ -99,11 +117,13 @@ def fit_rating_model(data: DataFrame, rank: int = 10, reg_param: float = 0.3, ma
 
 
 def _rated(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Latest ratings with dense user ids, and the id table; both checkpointed, as several steps read them."""
+    shared_root(ratings.sparkSession)
     latest = latest_ratings(ratings)
-    users = dense_ids(latest, "user_id", "user")
+    users = dense_ids(latest, "user_id", "user").checkpoint()
     data = with_user_ids(latest, users).select("user", F.col("reward_id").alias("item"),
                                                F.col("rating").cast("double").alias("rating"), "rated_at")
-    return data, users
+    return data.checkpoint(), users
 
 
 def recommend_from_ratings(ratings: DataFrame, k: int = 10, **params) -> DataFrame:
@@ -123,9 +143,10 @@ def recommend_from_ratings(ratings: DataFrame, k: int = 10, **params) -> DataFra
 
 def recommend_from_strengths(strengths: DataFrame, k: int = 10, **als_params) -> DataFrame:
     """Top k unseen rewards per user from implicit ``user_id, reward_id, strength`` (strength > 0)."""
-    users = dense_ids(strengths, "user_id", "user")
+    shared_root(strengths.sparkSession)
+    users = dense_ids(strengths, "user_id", "user").checkpoint()
     data = with_user_ids(strengths, users).select("user", F.col("reward_id").alias("item"),
-                                                  F.col("strength").cast("float").alias("strength"))
+                                                  F.col("strength").cast("float").alias("strength")).checkpoint()
     model = fit_als(data, "strength", implicit=True, **als_params)
     recs = top_unseen(model, data.select("user", "item"), k)
     return (recs.join(broadcast_if_small(users), "user")

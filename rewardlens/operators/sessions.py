@@ -120,12 +120,15 @@ def session_fragments(events: DataFrame, keys: list[str], user_col: str = "user_
 
 
 def stitch_fragments(fragments: DataFrame, keys: list[str], user_col: str = "user_id",
-                     gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False) -> DataFrame:
+                     gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
+                     merge: bool = True) -> DataFrame:
     """Fragments merged into sessions: ``user, session_id, *keys, first_time, last_time, rows``.
 
     Segments (one row per user, bucket and segment) are numbered with a
     per-user window; a user has about one segment per session plus one per
-    active bucket, never one per request.
+    active bucket, never one per request.  With ``merge=False`` a session's
+    key combination may appear once per bucket it spans, which per-session
+    aggregates of min, max, sums and sets do not mind, and one shuffle is saved.
     """
     gap = gap_seconds * MICROS_PER_SECOND
     segments = (fragments.groupBy(user_col, "_b", "_seg")
@@ -138,6 +141,9 @@ def stitch_fragments(fragments: DataFrame, keys: list[str], user_col: str = "use
     segments = segments.withColumn(
         "session_id", F.sum("_new").over(per_user.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
     joined = fragments.join(segments.select(user_col, "_b", "_seg", "session_id"), [user_col, "_b", "_seg"])
+    if not merge:
+        return joined.select(user_col, "session_id", *keys, F.timestamp_micros("_first").alias("first_time"),
+                             F.timestamp_micros("_last").alias("last_time"), "rows")
     return (joined.groupBy(user_col, "session_id", *keys)
             .agg(F.timestamp_micros(F.min("_first")).alias("first_time"),
                  F.timestamp_micros(F.max("_last")).alias("last_time"),
@@ -146,7 +152,7 @@ def stitch_fragments(fragments: DataFrame, keys: list[str], user_col: str = "use
 
 def keyed_sessions(events: DataFrame, keys: list[str], gap_seconds: int = SESSION_GAP_SECONDS,
                    split_on_equal: bool = False, bucket_seconds: int = BUCKET_SECONDS,
-                   checkpoint: bool = True) -> DataFrame:
+                   checkpoint: bool = True, merge: bool = True) -> DataFrame:
     """``user_id, session_id, *keys, first_time, last_time, rows`` from cleaned events.
 
     The fragment table is checkpointed (reliably, under the shared
@@ -158,7 +164,7 @@ def keyed_sessions(events: DataFrame, keys: list[str], gap_seconds: int = SESSIO
     if checkpoint:
         shared_root(events.sparkSession)
         fragments = fragments.checkpoint()
-    return stitch_fragments(fragments, keys, gap_seconds=gap_seconds, split_on_equal=split_on_equal)
+    return stitch_fragments(fragments, keys, gap_seconds=gap_seconds, split_on_equal=split_on_equal, merge=merge)
 
 
 def session_bounds(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
@@ -171,14 +177,14 @@ def session_bounds(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split
 
 
 def routed_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
-                    bucket_seconds: int = BUCKET_SECONDS, checkpoint: bool = True) -> DataFrame:
+                    bucket_seconds: int = BUCKET_SECONDS, checkpoint: bool = True, merge: bool = True) -> DataFrame:
     """Per session and (campaign id, reward id) texts seen together: times and request count.
 
     ``user_id, session_id, campaign_id, reward_id, first_time, last_time, rows``.
     """
     events = with_route_ids(clean_requests(log)).select("user_id", "timestamp", "campaign_id", "reward_id")
     return keyed_sessions(events, ["campaign_id", "reward_id"], gap_seconds, split_on_equal, bucket_seconds,
-                          checkpoint)
+                          checkpoint, merge)
 
 
 def request_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
