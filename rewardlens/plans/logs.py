@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rewardlens.context import new_database, pin_utc
 from rewardlens.operators import logparse
@@ -14,6 +13,7 @@ _TIME_SQL = """CASE WHEN regexp_full_match(split_part(value, ' ', 1),
                      '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})')
      THEN make_timestamp(epoch_us(TRY_CAST(split_part(value, ' ', 1) AS TIMESTAMPTZ)) // 1000000 * 1000000) END"""
 
+
 def parse_lines_sql(source: str = "http_log_lines") -> str:
     """SQL parsing the ``value`` lines of ``source`` into the four log columns."""
     return PARSE_HTTP_LOG_SQL.replace("FROM http_log_lines", f"FROM {source}")

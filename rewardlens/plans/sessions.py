@@ -155,6 +155,24 @@ FROM per_day p LEFT JOIN session_days d USING (date)
 """
 
 
+CAMPAIGN_CONVERSION_SQL = _sessionized() + """, views AS (
+  SELECT DISTINCT user_id, session_id, CAST(campaign_id AS INTEGER) AS c FROM sessions
+  WHERE regexp_full_match(campaign_id, '[+-]?[0-9]+') AND TRY_CAST(campaign_id AS INTEGER) IS NOT NULL
+), issues AS (
+  SELECT DISTINCT user_id, session_id, CAST(reward_id AS INTEGER) AS r FROM sessions
+  WHERE regexp_full_match(reward_id, '[+-]?[0-9]+') AND TRY_CAST(reward_id AS INTEGER) IS NOT NULL
+), converted AS (
+  SELECT DISTINCT v.user_id, v.session_id, v.c AS k FROM views v
+  JOIN issues i ON v.user_id = i.user_id AND v.session_id = i.session_id
+  JOIN campaign_reward_mapping m ON m.campaign_id = v.c AND m.reward_id = i.r
+)
+SELECT v.c AS campaign_id, count(*) AS sessions_viewed, count(x.k) AS sessions_converted,
+       count(x.k) / count(*) AS conversion_rate
+FROM views v LEFT JOIN converted x ON v.user_id = x.user_id AND v.session_id = x.session_id AND v.c = x.k
+GROUP BY v.c
+"""
+
+
 def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every known-user request with its per-user session number (new session after a gap over 300 s)."""
     pin_utc(spark)
@@ -271,3 +289,28 @@ def engagement_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (daily.join(starts, "date", "left")
             .select("date", "active_users", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
                     "requests", "views", "issues"))
+
+
+def campaign_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per viewed campaign id: sessions that viewed it, sessions where a reward it offers was issued, and the rate.
+
+    Sessions are those of session_attribution; a view or issue counts when
+    its id text is a decimal integer, and the offer comes from the mapping.
+    The matching is a join of each issued reward to the few campaigns that
+    offer it, semi-joined to the session's views, so no campaign-by-reward
+    pairs are formed.
+    """
+    pin_utc(spark)
+    routes = routed_sessions(tables.http_log(spark, tables_dir), merge=False)
+    views, issues = attr.views_and_issues(routes)
+    views = views.select(*attr.SESSION_KEYS, F.col("campaign").alias("campaign_id"))
+    links = broadcast_if_small(attr.distinct_links(tables.mapping(spark, tables_dir)))
+    offered = (issues.join(links, issues["reward"] == links["reward_id"])
+               .select(*attr.SESSION_KEYS, links["campaign_id"]).distinct())
+    converted = offered.join(views, [*attr.SESSION_KEYS, "campaign_id"], "left_semi")
+    viewed = views.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("sessions_viewed"))
+    won = converted.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("sessions_converted"))
+    out = viewed.join(won, "campaign_id", "left")
+    n = F.coalesce(F.col("sessions_converted"), F.lit(0)).cast("long")
+    return out.select("campaign_id", "sessions_viewed", n.alias("sessions_converted"),
+                      (n / F.col("sessions_viewed")).cast("double").alias("conversion_rate"))

@@ -16,7 +16,7 @@ from rewardlens.context import new_database, pin_utc
 from rewardlens.functions import numbers
 from rewardlens.functions.numbers import rounded_ratio
 from rewardlens.functions.times import (LOCAL_OFFSET_HOURS, instant, local_date, local_hour, utc_date, utc_text,
-                                        wall_clock, week_start, whole_seconds)
+                                        wall_clock, week_start)
 from rewardlens.operators import insights, quality, reports
 from rewardlens.operators.joins import broadcast_if_small
 from rewardlens.operators.merge import merge_into

@@ -27,17 +27,15 @@ _avro_format: str | None = None
 
 
 def avro_format(spark: SparkSession) -> str:
-    """The Avro data source name usable in this session."""
+    """The Avro data source name usable in this session (probed once with a read of a missing path)."""
     global _avro_format
     if _avro_format is None:
         try:
-            spark.read.format(AVRO_SHORT_NAME).load("/nonexistent-avro-probe")
+            spark.read.format(AVRO_SHORT_NAME).load("/rewardlens-avro-probe-missing-path")
             _avro_format = AVRO_SHORT_NAME
         except AnalysisException as e:
-            _avro_format = AVRO_CLASS_NAME if "avro" in str(e).lower() and "find" in str(e).lower() \
-                and "data source" in str(e).lower() else AVRO_SHORT_NAME
-        except Exception:
-            _avro_format = AVRO_CLASS_NAME
+            missing_source = "DATA_SOURCE_NOT_FOUND" in str(e) or "Failed to find data source" in str(e)
+            _avro_format = AVRO_CLASS_NAME if missing_source else AVRO_SHORT_NAME
     return _avro_format
 
 
