@@ -40,17 +40,18 @@ def avro_format(spark: SparkSession) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             timestamp_format: str | None = None) -> DataFrame:
+             timestamp_format: str | None = None, multiline: bool = False) -> DataFrame:
     """CSV files with a header row.
 
     With a ``schema`` fields map to columns by position and the header names
     are ignored; without one, types are inferred (one extra pass) and
     column names come from the header, lower-cased.  Values are never
-    trimmed; an empty unquoted field is NULL.
+    trimmed; an empty unquoted field is NULL.  ``multiline`` allows quoted
+    line breaks inside values, at the cost of reading each file in one task.
     """
     reader = (spark.read.option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("multiLine", True))
+              .option("multiLine", multiline))
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     if schema is not None:
