@@ -8,6 +8,7 @@ tables registered under their names (run in DuckDB by the tests).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -494,10 +495,12 @@ def join_exists_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parameterized_query(spark: SparkSession, tables_dir: str, reward_name: str = "Free Coffee") -> DataFrame:
     """Transactions of rewards with exactly this name, counted by status; the name is bound, never spliced."""
     pin_utc(spark)
-    tables.transactions(spark, tables_dir).createOrReplaceTempView("_param_tx")
-    tables.rewards(spark, tables_dir).createOrReplaceTempView("_param_rw")
+    suffix = uuid.uuid4().hex[:12]
+    tx_view, rw_view = f"transactions_{suffix}", f"rewards_{suffix}"
+    tables.transactions(spark, tables_dir).createOrReplaceTempView(tx_view)
+    tables.rewards(spark, tables_dir).createOrReplaceTempView(rw_view)
     return spark.sql(
-        "SELECT t.status, count(*) AS n FROM _param_tx t JOIN _param_rw r ON t.reward_campaign_id = r.id "
+        f"SELECT t.status, count(*) AS n FROM {tx_view} t JOIN {rw_view} r ON t.reward_campaign_id = r.id "
         "WHERE r.reward_name = :reward_name GROUP BY t.status",
         args={"reward_name": reward_name})
 
