@@ -581,3 +581,49 @@ ROUND_DECIMAL_SQL = """
 SELECT reward_id, count(*) AS ratings, ((sum(rating) * 200 + count(*)) // (2 * count(*))) / 100.0 AS avg_rating
 FROM reward_rating GROUP BY reward_id
 """
+
+
+REDEMPTION_LATENCY_SQL = """
+WITH per_id AS (
+  SELECT id, min(updated_at) AS first_t, min(updated_at) FILTER (status = 'redeemed') AS red_t
+  FROM reward_transaction WHERE updated_at IS NOT NULL GROUP BY id
+), redeemed AS (
+  SELECT p.id, p.first_t, p.red_t, min(t.reward_campaign_id) AS reward_id
+  FROM per_id p JOIN reward_transaction t
+    ON t.id = p.id AND t.updated_at = p.red_t AND t.status = 'redeemed'
+  WHERE p.red_t > p.first_t
+  GROUP BY ALL
+), lat AS (
+  SELECT reward_id, (epoch_us(red_t) - epoch_us(first_t)) // 1000000 AS s FROM redeemed WHERE reward_id IS NOT NULL
+)
+SELECT reward_id, count(*) AS redemptions_tracked, avg(s) AS mean_latency_seconds,
+       min(s) AS min_latency_seconds, max(s) AS max_latency_seconds
+FROM lat GROUP BY reward_id
+"""
+
+
+def redemption_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reward: redemptions whose transaction id was seen earlier, and how long after it they came.
+
+    A transaction id can come again with a later time and a new status.
+    Its redemption is tracked when its first row with status exactly
+    'redeemed' is later than its first row of any status; the latency is
+    the difference in whole seconds, and the reward is that of the first
+    redeemed row (the smallest id on a tie).  Versions are reduced per id
+    with map-side partial aggregation, then per reward.
+    """
+    pin_utc(spark)
+    tx = tables.transactions(spark, tables_dir).where(F.col("updated_at").isNotNull())
+    redeemed = F.col("status") == F.lit(reports.REDEEMED)
+    per_id = tx.groupBy("id").agg(
+        F.min("updated_at").alias("first_t"),
+        F.min(F.when(redeemed, F.struct(F.col("updated_at").alias("t"),
+                                        F.col("reward_campaign_id").isNull().alias("no_reward"),
+                                        F.col("reward_campaign_id").alias("reward")))).alias("_r"))
+    tracked = per_id.where(F.col("_r.t") > F.col("first_t")).where(F.col("_r.reward").isNotNull())
+    seconds = numbers.floor_div(F.unix_micros("_r.t") - F.unix_micros("first_t"), 1_000_000)
+    lat = tracked.select(F.col("_r.reward").alias("reward_id"), seconds.alias("s"))
+    return lat.groupBy("reward_id").agg(
+        F.count(F.lit(1)).alias("redemptions_tracked"), F.avg("s").alias("mean_latency_seconds"),
+        F.min("s").alias("min_latency_seconds"), F.max("s").alias("max_latency_seconds"))
+
