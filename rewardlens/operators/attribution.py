@@ -42,22 +42,6 @@ def distinct_links(mapping: DataFrame) -> DataFrame:
             .distinct())
 
 
-def session_routes(sessions: DataFrame) -> DataFrame:
-    """One row per session and (campaign id, reward id) texts seen together, with times and count."""
-    return (sessions.groupBy("user_id", "session_id", "campaign_id", "reward_id")
-            .agg(F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"),
-                 F.count(F.lit(1)).alias("rows")))
-
-
-def session_lists(routes: DataFrame) -> DataFrame:
-    """Per session: bounds, request count and sorted distinct id texts (arrays)."""
-    return (routes.groupBy(*SESSION_KEYS)
-            .agg(F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end"),
-                 F.sum("rows").alias("requests"),
-                 F.array_sort(F.collect_set("campaign_id")).alias("campaign_ids"),
-                 F.array_sort(F.collect_set("reward_id")).alias("reward_ids")))
-
-
 def views_and_issues(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Viewed campaign ids and issued reward ids per session, as INT, with first view and last issue."""
     views = (routes.where(F.col("campaign_id").isNotNull())

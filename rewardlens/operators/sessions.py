@@ -192,10 +192,3 @@ def request_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, spl
     """Known-user requests, whole-second times, route ids and session numbers."""
     return sessionize(with_route_ids(clean_requests(log)), gap_seconds=gap_seconds,
                       split_on_equal=split_on_equal, bucket_seconds=bucket_seconds)
-
-
-def session_summary(sessions: DataFrame) -> DataFrame:
-    """One row per (user_id, session_id): start, end and request count."""
-    return (sessions.groupBy("user_id", "session_id")
-            .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-                 F.count(F.lit(1)).alias("requests")))

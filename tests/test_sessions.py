@@ -157,3 +157,14 @@ def test_result_ignores_partitioning(spark, sf0001):
     a = sorted(tuple(r) for r in attribution.session_report(log, m).collect())
     b = sorted(tuple(r) for r in attribution.session_report(log.repartition(7), m.repartition(3)).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_array_flag_equals_join_flag(spark, sf001, ordered):
+    from rewardlens.sources import tables
+    log, m = tables.http_log(spark, sf001), tables.mapping(spark, sf001)
+    report = attribution.session_report(log, m, ordered=ordered, keep_all=True, with_session_id=True)
+    by_array = {(r.user_id, r.session_id) for r in report.where("reward_driven_by_campaign_view").collect()}
+    routes = sessions.routed_sessions(log)
+    by_join = {(r.user_id, r.session_id) for r in attribution.attributed_sessions(routes, m, ordered).collect()}
+    assert by_array == by_join and by_array
