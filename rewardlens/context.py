@@ -31,8 +31,10 @@ def shared_root(spark: SparkSession) -> str:
     to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if root and not registered:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or registered
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
