@@ -126,7 +126,7 @@ def flag_sessions(sessions: DataFrame, mapping: DataFrame, ordered: bool = False
 def session_report(log: DataFrame, mapping: DataFrame, ordered: bool = False, keep_all: bool = False,
                    start: str | dt.datetime | None = None, end: str | dt.datetime | None = None,
                    gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
-                   bucket_seconds: int = BUCKET_SECONDS, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+                   bucket_seconds: int | None = BUCKET_SECONDS, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
                    with_session_id: bool = False) -> DataFrame:
     """One row per user session with its campaigns, issued rewards and attribution flag.
 

@@ -7,11 +7,14 @@ share a session.  Sessions are numbered per user from 1 in time order.
 
 Skew.  A plain ``Window.partitionBy(user)`` sorts every request of a user in
 one task, and one account (a kiosk, a crawler) can hold a third of all rows.
-Here the window runs over ``(user, time bucket)`` instead, so a heavy user's
-history is spread over many tasks.  Buckets are then stitched together per
-user through a small table with one row per user and bucket (or per
-segment), which is the only thing windowed per user.  The result is exactly
-that of the per-user window.
+Here rows are grouped by ``(user, time bucket)`` instead, so a heavy user's
+history is spread over many tasks.  By default a bucket is as wide as the
+session gap, so it can never split a session: the reports reduce each bucket
+with a map-side-combined aggregation and no window touches raw rows.  Buckets
+are then stitched together per user through a table with one row per user
+and bucket, whose size per user is bounded by the time span, not by the
+number of requests; it is the only thing windowed per user.  The result is
+exactly that of the per-user window.
 
 Two forms: ``sessionize`` numbers every row (for row-level outputs), and
 ``keyed_sessions`` reduces rows to per-session groups of chosen keys, which
@@ -29,8 +32,11 @@ from rewardlens.functions.routes import campaign_view_id, reward_issue_id
 from rewardlens.functions.times import MICROS_PER_SECOND, whole_seconds
 
 SESSION_GAP_SECONDS = 300
-# Width of the time buckets that split a user's history across tasks.
-BUCKET_SECONDS = 3600
+# Width of the time buckets that split a user's history across tasks; None
+# means the session gap.  Two requests in a bucket no wider than the gap are
+# less than a gap apart, so such a bucket never splits a session and needs no
+# window over its rows.
+BUCKET_SECONDS = None
 
 
 def clean_requests(log: DataFrame, user_col: str = "user_id", time_col: str = "timestamp") -> DataFrame:
@@ -49,9 +55,29 @@ def _gap_breaks(later: Column, earlier: Column, gap_micros: int, split_on_equal:
     return delta >= gap_micros if split_on_equal else delta > gap_micros
 
 
+def _width(bucket_seconds: int | None, gap_seconds: int) -> int:
+    return gap_seconds if bucket_seconds is None else bucket_seconds
+
+
+def _bucket_ids(events: DataFrame, time_col: str, width_seconds: int) -> DataFrame:
+    return (events.withColumn("_t", F.unix_micros(F.col(time_col)))
+            .withColumn("_b", floor_div(F.col("_t"), width_seconds * MICROS_PER_SECOND)))
+
+
+def _number_buckets(buckets: DataFrame, user_col: str, gap: int, split_on_equal: bool) -> DataFrame:
+    """Per (user, bucket) with ``_first``/``_last``: previous bucket's last time and session number."""
+    per_user = Window.partitionBy(user_col).orderBy("_b")
+    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(per_user))
+    buckets = buckets.withColumn(
+        "_head", F.when(F.col("_prev_last").isNull()
+                        | _gap_breaks(F.col("_first"), F.col("_prev_last"), gap, split_on_equal), 1).otherwise(0))
+    return buckets.withColumn(
+        "session_id", F.sum("_head").over(per_user.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+
+
 def sessionize(events: DataFrame, user_col: str = "user_id", time_col: str = "timestamp",
                gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
-               bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int | None = BUCKET_SECONDS) -> DataFrame:
     """Adds ``session_id`` (INT, per user from 1) and ``previous_time`` to every row.
 
     ``previous_time`` is the time of the row before this one in the user's
@@ -60,10 +86,16 @@ def sessionize(events: DataFrame, user_col: str = "user_id", time_col: str = "ti
     removed first.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    width = bucket_seconds * MICROS_PER_SECOND
-    rows = (events
-            .withColumn("_t", F.unix_micros(F.col(time_col)))
-            .withColumn("_b", floor_div(F.col("_t"), width)))
+    width_seconds = _width(bucket_seconds, gap_seconds)
+    rows = _bucket_ids(events, time_col, width_seconds)
+    if width_seconds <= gap_seconds:
+        buckets = rows.groupBy(user_col, "_b").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+        numbered = _number_buckets(buckets, user_col, gap, split_on_equal)
+        joined = rows.join(numbered.select(user_col, "_b", "_prev_last", "session_id"), [user_col, "_b"])
+        in_bucket = Window.partitionBy(user_col, "_b").orderBy("_t")
+        previous = F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_last"))
+        return (joined.withColumn("previous_time", F.timestamp_micros(previous))
+                .drop("_t", "_b", "_prev_last"))
 
     in_bucket = Window.partitionBy(user_col, "_b").orderBy("_t")
     rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket))
@@ -95,19 +127,23 @@ def sessionize(events: DataFrame, user_col: str = "user_id", time_col: str = "ti
 
 def session_fragments(events: DataFrame, keys: list[str], user_col: str = "user_id", time_col: str = "timestamp",
                       gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
-                      bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                      bucket_seconds: int | None = BUCKET_SECONDS) -> DataFrame:
     """Rows reduced to fragments: one per user, time bucket, segment within the bucket and ``keys``.
 
     A segment is a run of the bucket's rows without a breaking gap.  Each
     fragment carries ``_first``/``_last`` (epoch microseconds) and ``rows``.
-    The log is windowed once, over ``(user, bucket)``; no per-user window
-    touches raw rows.
+    With buckets no wider than the gap there is one segment per bucket and
+    the reduction is a plain aggregation, combined on the map side; wider
+    buckets find their segments with a window over ``(user, bucket)``.  No
+    per-user window touches raw rows.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    width = bucket_seconds * MICROS_PER_SECOND
-    rows = (events
-            .withColumn("_t", F.unix_micros(F.col(time_col)))
-            .withColumn("_b", floor_div(F.col("_t"), width)))
+    width_seconds = _width(bucket_seconds, gap_seconds)
+    rows = _bucket_ids(events, time_col, width_seconds)
+    if width_seconds <= gap_seconds:
+        return (rows.groupBy(user_col, "_b", *keys)
+                .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("rows"))
+                .withColumn("_seg", F.lit(0).cast("long")))
     in_bucket = Window.partitionBy(user_col, "_b").orderBy("_t")
     rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket))
     rows = rows.withColumn(
@@ -151,7 +187,7 @@ def stitch_fragments(fragments: DataFrame, keys: list[str], user_col: str = "use
 
 
 def keyed_sessions(events: DataFrame, keys: list[str], gap_seconds: int = SESSION_GAP_SECONDS,
-                   split_on_equal: bool = False, bucket_seconds: int = BUCKET_SECONDS,
+                   split_on_equal: bool = False, bucket_seconds: int | None = BUCKET_SECONDS,
                    checkpoint: bool = True, merge: bool = True) -> DataFrame:
     """``user_id, session_id, *keys, first_time, last_time, rows`` from cleaned events.
 
@@ -168,7 +204,7 @@ def keyed_sessions(events: DataFrame, keys: list[str], gap_seconds: int = SESSIO
 
 
 def session_bounds(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
-                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int | None = BUCKET_SECONDS) -> DataFrame:
     """``user_id, session_id, session_start, session_end, requests`` for every session of the log."""
     events = clean_requests(log).select("user_id", "timestamp")
     s = keyed_sessions(events, [], gap_seconds, split_on_equal, bucket_seconds)
@@ -177,7 +213,7 @@ def session_bounds(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split
 
 
 def routed_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
-                    bucket_seconds: int = BUCKET_SECONDS, checkpoint: bool = True, merge: bool = True) -> DataFrame:
+                    bucket_seconds: int | None = BUCKET_SECONDS, checkpoint: bool = True, merge: bool = True) -> DataFrame:
     """Per session and (campaign id, reward id) texts seen together: times and request count.
 
     ``user_id, session_id, campaign_id, reward_id, first_time, last_time, rows``.
@@ -188,7 +224,7 @@ def routed_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, spli
 
 
 def request_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_on_equal: bool = False,
-                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int | None = BUCKET_SECONDS) -> DataFrame:
     """Known-user requests, whole-second times, route ids and session numbers."""
     return sessionize(with_route_ids(clean_requests(log)), gap_seconds=gap_seconds,
                       split_on_equal=split_on_equal, bucket_seconds=bucket_seconds)

@@ -98,7 +98,7 @@ def test_row_and_fragment_sessionizers_agree(log):
     assert a == b
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 7, 60, 3600, 10 ** 9])
+@pytest.mark.parametrize("bucket_seconds", [None, 1, 7, 60, 300, 301, 3600, 10 ** 9])
 def test_bucket_width_never_changes_sessions(spark, bucket_seconds):
     # A made-up busy account: requests every 100 s with a few long pauses,
     # crossing many buckets, plus ties and an exact 300 s gap.
