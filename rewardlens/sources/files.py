@@ -60,9 +60,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", success_marker: bool = True,
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", success_marker: bool = True,
               timestamp_format: str = CSV_TIMESTAMP_FORMAT) -> None:
-    """CSV with a header line in every file; ``overwrite`` replaces what the folder held."""
+    """CSV with a header line in every file.
+
+    ``errorifexists`` (the default) fails on an existing folder; ``overwrite``
+    replaces what the folder held, so pass it only for folders the job owns.
+    """
     writer = (df.write.mode(mode).option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", timestamp_format))
