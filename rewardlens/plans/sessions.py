@@ -314,3 +314,31 @@ def campaign_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = F.coalesce(F.col("sessions_converted"), F.lit(0)).cast("long")
     return out.select("campaign_id", "sessions_viewed", n.alias("sessions_converted"),
                       (n / F.col("sessions_viewed")).cast("double").alias("conversion_rate"))
+
+
+TOP_ACCOUNTS = 3
+
+TOP_ACCOUNT_SESSIONS_SQL = report_sql(
+    keep="TRUE", source="top_log",
+    prelude=f"""top_accounts AS (
+  SELECT user_id FROM http_log WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL
+  GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT {TOP_ACCOUNTS}
+), top_log AS (SELECT * FROM http_log WHERE user_id IN (SELECT user_id FROM top_accounts)), """)
+
+
+def top_account_sessions(spark: SparkSession, tables_dir: str, k: int = TOP_ACCOUNTS) -> DataFrame:
+    """Every session of the k accounts with the most requests, as in session_report_all.
+
+    Kiosks and crawlers show up here.  The accounts are a distributed top-k
+    of per-user counts (ties by user id); the k ids are broadcast, a size
+    fixed by ``k``, to keep only their requests before sessionizing, which
+    gives the same sessions as sessionizing the whole log.
+    """
+    pin_utc(spark)
+    log = tables.http_log(spark, tables_dir)
+    counts = (log.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
+    top = counts.orderBy(F.desc("n"), F.asc("user_id")).limit(k).select("user_id")
+    busy = log.join(F.broadcast(top), "user_id", "left_semi")
+    return attr.session_report(busy, tables.mapping(spark, tables_dir), keep_all=True)
+
