@@ -168,3 +168,26 @@ def test_array_flag_equals_join_flag(spark, sf001, ordered):
     routes = sessions.routed_sessions(log)
     by_join = {(r.user_id, r.session_id) for r in attribution.attributed_sessions(routes, m, ordered).collect()}
     assert by_array == by_join and by_array
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_every_kept_request_is_in_exactly_one_session(spark, sf001, strict):
+    from rewardlens.sources import tables
+    log = tables.http_log(spark, sf001)
+    kept = sessions.clean_requests(log).count()
+    bounds = sessions.session_bounds(log, split_on_equal=strict)
+    assert bounds.agg(F.sum("requests")).first()[0] == kept
+    rows = sessions.request_sessions(log, split_on_equal=strict)
+    assert rows.count() == kept
+    assert rows.select("user_id", "session_id").distinct().count() == bounds.count()
+
+
+def test_strict_sessions_refine_default_sessions(spark, sf001):
+    from rewardlens.sources import tables
+    log = tables.http_log(spark, sf001)
+    default = sessions.request_sessions(log).select("user_id", "timestamp", F.col("session_id").alias("d"))
+    strict = sessions.request_sessions(log, split_on_equal=True).select(
+        "user_id", "timestamp", F.col("session_id").alias("s"))
+    pairs = default.join(strict, ["user_id", "timestamp"]).select("user_id", "d", "s").distinct()
+    # Each strict session lies inside one default session.
+    assert pairs.groupBy("user_id", "s").count().where("count > 1").count() == 0
