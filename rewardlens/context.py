@@ -31,19 +31,38 @@ def shared_root(spark: SparkSession) -> str:
     to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    registered = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if context is None:
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return root.rstrip("/")
+    registered = context.getCheckpointDir()
     if root and not registered:
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     root = root or registered
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="rewardlens-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None where the session has none (a remote Spark Connect session)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def default_parallelism(spark: SparkSession, fallback: int = 10) -> int:
+    """The cluster's default parallelism, or ``fallback`` when the session cannot tell."""
+    context = _context(spark)
+    return context.defaultParallelism if context is not None else fallback
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/rewardlens/{label}-{uuid.uuid4().hex[:12]}"

@@ -20,7 +20,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rewardlens.context import shared_root
+from rewardlens.context import default_parallelism, shared_root
 from rewardlens.operators.joins import broadcast_if_small
 
 ID_BUCKETS = 256
@@ -51,7 +51,7 @@ def fit_als(data: DataFrame, rating_col: str, implicit: bool = False, rank: int
             reg_param: float = 0.1, alpha: float = 10.0, seed: int = 7) -> ALSModel:
     """Fit ALS on ``(user, item, rating_col)`` with integer ``user`` and ``item``."""
     # Factor blocks follow the cluster's parallelism, so each task holds a slice.
-    blocks = max(1, data.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(1, default_parallelism(data.sparkSession))
     als = ALS(userCol="user", itemCol="item", ratingCol=rating_col, rank=rank, maxIter=max_iter, regParam=reg_param,
               implicitPrefs=implicit, alpha=alpha, coldStartStrategy="drop", nonnegative=implicit, seed=seed,
               numUserBlocks=blocks, numItemBlocks=blocks)
