@@ -13,14 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rewardlens.context import new_database, pin_utc
+from rewardlens.context import new_database, new_work_dir, pin_utc
 from rewardlens.functions import numbers
 from rewardlens.functions.numbers import rounded_ratio
 from rewardlens.functions.times import (LOCAL_OFFSET_HOURS, instant, local_date, local_hour, utc_date, utc_text,
                                         wall_clock, week_start)
 from rewardlens.operators import insights, quality, reports
 from rewardlens.operators.joins import broadcast_if_small
-from rewardlens.operators.merge import merge_into
+from rewardlens.operators import merge
 from rewardlens.sources import tables
 from rewardlens.sources.staging import truncate_seconds
 
@@ -561,12 +561,12 @@ def merge_reward_transactions(spark: SparkSession, tables_dir: str, cutoff: str
     """
     pin_utc(spark)
     database = new_database(spark, "merge")
-    table = f"`{database}`.reward_transaction"
-    spark.sql(f"CREATE TABLE {table} (id BIGINT, status STRING, updated_at TIMESTAMP, "
-              "reward_campaign_id INT) USING parquet")
+    table = merge.create_merge_table(spark, f"`{database}`.reward_transaction",
+                                     "id BIGINT, status STRING, updated_at TIMESTAMP, reward_campaign_id INT",
+                                     new_work_dir(spark, "merge-table"))
     tx = tables.transactions(spark, tables_dir)
-    merge_into(spark, table, tx.where(F.col("updated_at") < F.lit(instant(cutoff))))
-    return merge_into(spark, table, tx)
+    merge.merge_into(spark, table, tx.where(F.col("updated_at") < F.lit(instant(cutoff))))
+    return merge.merge_into(spark, table, tx)
 
 
 def round_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:

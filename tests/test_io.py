@@ -116,18 +116,47 @@ def test_merge_keeps_latest_and_is_idempotent(spark):
     batch2 = spark.createDataFrame([(1, "redeemed", t0 + dt.timedelta(days=1), 1), (2, "expired", t0, 2),
                                     (3, "a", t0, 3), (3, None, t0, 3), (4, "issued", t0, 4)], schema)
     db = new_database(spark, "t")
-    table = f"`{db}`.tx"
-    spark.sql(f"CREATE TABLE {table} (id BIGINT, status STRING, updated_at TIMESTAMP, reward_campaign_id INT) "
-              "USING parquet")
-    merge.merge_into(spark, table, batch2)
-    merge.merge_into(spark, table, batch1)
-    first = rows(spark.table(table))
-    merge.merge_into(spark, table, batch1.unionByName(batch2))
-    assert rows(spark.table(table)) == first
-    got = {r.id: r.status for r in spark.table(table).collect()}
+    table = merge.create_merge_table(spark, f"`{db}`.tx", "id BIGINT, status STRING, updated_at TIMESTAMP, "
+                                     "reward_campaign_id INT", new_work_dir(spark, "t-merge"))
+    merge.merge_into(spark, table, batch2, range_width=2)
+    merge.merge_into(spark, table, batch1, range_width=2)
+    first = rows(merge.merge_into(spark, table, spark.createDataFrame([], schema), range_width=2))
+    again = merge.merge_into(spark, table, batch1.unionByName(batch2), range_width=2)
+    assert rows(again) == first
+    got = {r.id: r.status for r in again.collect()}
     assert got == {1: "redeemed", 2: "expired", 3: "b", 4: "issued"}
 
 
+def test_merge_rewrites_only_touched_partitions(spark):
+    schema = REWARD_TRANSACTION
+    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    db = new_database(spark, "t")
+    table = merge.create_merge_table(spark, f"`{db}`.tx", "id BIGINT, status STRING, updated_at TIMESTAMP, "
+                                     "reward_campaign_id INT", new_work_dir(spark, "t-merge"))
+    merge.merge_into(spark, table, spark.createDataFrame([(i, "issued", t0, 1) for i in range(40)], schema),
+                     range_width=10)
+
+    def locations():
+        out = {}
+        for r in spark.sql(f"SHOW PARTITIONS {table}").collect():
+            spec = r[0]
+            desc = spark.sql(f"DESCRIBE FORMATTED {table} PARTITION ({spec})").where("col_name = 'Location'")
+            out[spec] = desc.first()[1]
+        return out
+
+    before = locations()
+    later = t0 + dt.timedelta(days=1)
+    result = merge.merge_into(spark, table, spark.createDataFrame([(15, "redeemed", later, 1),
+                                                                   (99, "issued", later, 2)], schema),
+                              range_width=10)
+    after = locations()
+    assert result.count() == 41
+    assert {r.id: r.status for r in result.where("id in (15, 99, 16)").collect()} == {
+        15: "redeemed", 99: "issued", 16: "issued"}
+    assert after["id_range=0"] == before["id_range=0"] and after["id_range=3"] == before["id_range=3"]
+    assert after["id_range=1"] != before["id_range=1"] and "id_range=9" in after
+
+
 def test_jdbc_overwrite_then_append(spark):
     import uuid
     url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
