@@ -39,6 +39,13 @@ def not_null_violations(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.count_if(F.col(column).isNull()).cast("long").alias("violations"))
 
 
+def not_null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``column_name, violations`` for several required columns in one pass over ``df``."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in columns])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("violations")) for c in columns])
+    return counts.select(F.explode(pairs).alias("r")).select("r.*")
+
+
 def foreign_key_violations(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     return orphans(child, fk, parent, pk).agg(F.count(F.lit(1)).cast("long").alias("violations"))
 
@@ -49,14 +56,16 @@ def audit_tables(campaigns: DataFrame, rewards: DataFrame, transactions: DataFra
         return df.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
                          F.lit(column).alias("column_name"), "violations")
 
+    def tag_columns(df: DataFrame, table: str, check: str) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+                         "column_name", "violations")
+
     checks = [
         tag(primary_key_violations(campaigns, "id"), "campaign", "primary_key", "id"),
         tag(primary_key_violations(rewards, "id"), "reward_campaign", "primary_key", "id"),
         tag(primary_key_violations(transactions, "id"), "reward_transaction", "primary_key", "id"),
-        tag(not_null_violations(rewards, "reward_name"), "reward_campaign", "not_null", "reward_name"),
-        tag(not_null_violations(rewards, "updated_at"), "reward_campaign", "not_null", "updated_at"),
-        tag(not_null_violations(transactions, "status"), "reward_transaction", "not_null", "status"),
-        tag(not_null_violations(transactions, "updated_at"), "reward_transaction", "not_null", "updated_at"),
+        tag_columns(not_null_counts(rewards, ["reward_name", "updated_at"]), "reward_campaign", "not_null"),
+        tag_columns(not_null_counts(transactions, ["status", "updated_at"]), "reward_transaction", "not_null"),
         tag(foreign_key_violations(rewards, "campaign_id", campaigns, "id"),
             "reward_campaign", "foreign_key", "campaign_id"),
         tag(foreign_key_violations(transactions, "reward_campaign_id", rewards, "id"),
