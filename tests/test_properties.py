@@ -65,14 +65,23 @@ def _as_int(text):
     return int(text) if text.isdigit() else None
 
 
-def _brute_report(rows, mapping):
+def _timed_ids(reqs, method, prefix):
+    return [(ts, p.split("/")[2]) for ts, m, p in reqs if m == method and p.startswith(prefix)]
+
+
+def _brute_report(rows, mapping, ordered=False):
     links = set(mapping)
     report = set()
     for user, reqs in _brute_sessions(rows):
         cs, rs = _ids(reqs, "GET", "/campaigns/"), _ids(reqs, "POST", "/rewards/")
         if not cs or not rs:
             continue
-        flag = any((_as_int(c), _as_int(r)) in links for c in cs for r in rs)
+        if ordered:
+            flag = any((_as_int(c), _as_int(r)) in links and tv < ti
+                       for tv, c in _timed_ids(reqs, "GET", "/campaigns/")
+                       for ti, r in _timed_ids(reqs, "POST", "/rewards/"))
+        else:
+            flag = any((_as_int(c), _as_int(r)) in links for c in cs for r in rs)
         start = min(r[0] for r in reqs).replace(tzinfo=None)
         end = max(r[0] for r in reqs).replace(tzinfo=None)
         report.add((user, start, end, ",".join(sorted(cs)), ",".join(sorted(rs)), flag))
@@ -92,10 +101,10 @@ def test_session_bounds_match_brute_force(spark, log, strict, width):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(log=logs, mapping=mappings)
-def test_session_report_matches_brute_force(spark, log, mapping):
+@given(log=logs, mapping=mappings, ordered=st.booleans())
+def test_session_report_matches_brute_force(spark, log, mapping, ordered):
     rows = _rows(log)
     df = spark.createDataFrame(rows, SCHEMA)
     m = spark.createDataFrame(mapping or [(99, 99)], "campaign_id INT, reward_id INT")
-    got = {tuple(r) for r in attribution.session_report(df, m).collect()}
-    assert got == _brute_report(rows, mapping or [(99, 99)])
+    got = {tuple(r) for r in attribution.session_report(df, m, ordered=ordered).collect()}
+    assert got == _brute_report(rows, mapping or [(99, 99)], ordered)
