@@ -8,6 +8,7 @@ times clustered around the 300 s gap (including exact ties and exactly
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -25,6 +26,8 @@ user_requests = st.lists(st.tuples(gaps, st.integers(0, len(ROUTES) - 1), st.int
                          min_size=1, max_size=25)
 logs = st.dictionaries(st.sampled_from(["a", "b", "c", "kiosk"]), user_requests, min_size=1, max_size=4)
 mappings = st.lists(st.tuples(st.sampled_from([1, 2, 3]), st.sampled_from([10, 11, 12])), max_size=6)
+# Examples per property; raise PROPERTY_EXAMPLES for a longer search.
+EXAMPLES = int(os.environ.get("PROPERTY_EXAMPLES", "12"))
 
 
 def _rows(log):
@@ -88,7 +91,7 @@ def _brute_report(rows, mapping, ordered=False):
     return report
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=EXAMPLES, deadline=None, suppress_health_check=list(HealthCheck))
 @given(log=logs, strict=st.booleans(), width=st.sampled_from([None, 7, 300, 3600]))
 def test_session_bounds_match_brute_force(spark, log, strict, width):
     rows = _rows(log)
@@ -100,7 +103,7 @@ def test_session_bounds_match_brute_force(spark, log, strict, width):
     assert got == want
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=EXAMPLES, deadline=None, suppress_health_check=list(HealthCheck))
 @given(log=logs, mapping=mappings, ordered=st.booleans())
 def test_session_report_matches_brute_force(spark, log, mapping, ordered):
     rows = _rows(log)
