@@ -107,3 +107,26 @@ def test_reward_insights_counts_each_transaction_once(spark):
     rw = spark.createDataFrame([(1, "b", None, 1), (1, "a", None, 1), (2, "c", None, 1)], RW)
     rows = {r.reward_id: tuple(r)[1:] for r in insights.reward_performance(tx, rw).collect()}
     assert rows == {1: ("a", 2, 1, 0.5), 2: ("c", 0, 0, None)}
+
+
+def test_top_slots_break_ties_toward_the_earlier_slot(spark):
+    # Made-up slots: one with three transactions, then three with two each.
+    hours = [(1, 10)] * 3 + [(3, 9)] * 2 + [(2, 15)] * 2 + [(2, 9)] * 2 + [(4, 1)]
+    tx = spark.createDataFrame([(i, "issued", at(2024, 3, d, h, 0, 0), 1) for i, (d, h) in enumerate(hours)], TX)
+    rw = spark.createDataFrame([(1, "A", None, 1)], RW)
+    cp = spark.createDataFrame([(1, "C", "active")], CP)
+    slots = reports.campaign_hourly_activity(tx, rw, cp, 1, "2024-03-01 00:00:00", "2024-03-31 23:59:59", 0)
+    top = [(r.no_of_transactions, r.date.day, r.time) for r in slots.limit(3).collect()]
+    assert top == [(3, 1, 10), (2, 2, 9), (2, 2, 15)]
+
+
+def test_local_bounds_shift_the_range_by_the_offset(spark):
+    from rewardlens.functions.times import instant
+    tx = spark.createDataFrame([(1, "issued", at(2024, 2, 29, 16, 30, 0), 1),
+                                (2, "issued", at(2024, 3, 31, 16, 0, 0), 1)], TX)
+    rw = spark.createDataFrame([(1, "A", None, 1)], RW)
+    cp = spark.createDataFrame([(1, "C", "active")], CP)
+    shift = dt.timedelta(hours=8)
+    lo, hi = instant("2024-03-01 00:00:00") - shift, instant("2024-03-31 23:59:59") - shift
+    rows = reports.campaign_hourly_activity(tx, rw, cp, 1, lo, hi).collect()
+    assert [(r.date, r.time) for r in rows] == [(dt.date(2024, 3, 1), 0)]
