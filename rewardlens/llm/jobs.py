@@ -14,10 +14,12 @@ from rewardlens.context import new_work_dir
 from rewardlens.llm.decontamination import find_contamination
 from rewardlens.llm.divergence import judge_quality
 from rewardlens.llm.language import predict_language, train_language_model
+from rewardlens.llm.language_model import score_texts
 from rewardlens.llm.line_quality import score_quality, train_line_model
 from rewardlens.llm.mixing import mix_sources
 from rewardlens.llm.near_duplicates import near_duplicate_classes
 from rewardlens.llm.perspectives import rotate_perspectives
+from rewardlens.llm.repeated_passages import remove_repeats
 from rewardlens.llm.resharding import number_slots, reshard, stored_size
 from rewardlens.llm.tables import held_out, table
 
@@ -74,3 +76,15 @@ def conversation_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame
 def contaminated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of benchmark items in the documents, edited copies included."""
     return find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every text by the language model, learned outside the held-out seventh."""
+    scored = score_texts(table(spark, tables_dir, "documents"), ~held_out(7))
+    return scored.withColumn("held_out", held_out(7))
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document once passages of 100 bytes that stand earlier are removed."""
+    return remove_repeats(table(spark, tables_dir, "documents")).withColumn(
+        "kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
