@@ -179,14 +179,15 @@ def remove_repeats(documents: DataFrame, size: int = 100) -> DataFrame:
     are one document and get the same result; other columns are ignored.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text").select(
-        F.xxhash64("doc_id", "text").alias("row"), F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("rank"), "doc_id", "text")
+        F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
     shared = (
         rows.select("row", "text").mapInArrow(_anchors(size), "anchor long, row long, start int")
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_shared_anchors, "anchor long, row long, start int")
         .groupBy("row").agg(F.collect_list("start").alias("starts")))
     spans = (
-        rows.join(shared, "row").select("row", "rank", "text", "starts")
+        # Both joins need the same columns of ``rows``, so Spark shuffles the texts once for both.
+        rows.join(shared, "row").select("row", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("rank"), "text", "starts")
         .mapInArrow(_surroundings(size), "anchor long, place int, rank long, row long, start int, strings int, text binary")
         .repartition("anchor").sortWithinPartitions("anchor", "rank", "row", "start")
         .mapInArrow(_repeats(size), "row long, start int, end int")
