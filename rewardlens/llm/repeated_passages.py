@@ -22,6 +22,8 @@ from rewardlens.llm.common_prefixes import ANCHOR_BYTES, anchor_runs, repeated_s
 
 #: Transforms of this size stay in a core's cache.
 TRANSFORM_BYTES = 512 << 10
+#: Surroundings that a task holds to leave out copies before the shuffle.
+HELD_BYTES = 48 << 20
 
 
 def _anchors(size: int):
@@ -57,7 +59,22 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _surroundings(size: int):
     names = ["anchor", "place", "rank", "row", "start", "strings", "text"]
 
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each different text; of copies met here the later ones are known repeats.
+
+        A known repeat has no ``text`` but its length in ``strings``; its ``anchor`` only deals it out.
+        """
+        first_with: dict[bytes, tuple] = {}
+        repeats: list[tuple] = []
+
+        def rows(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+            for low in range(0, len(found), 20_000):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(zip(*found[low:low + 20_000]), kinds)], names)
+
+        held = 0
         for batch in batches:
             keys, ranks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for first, last, data, offsets in blocks(batch.column(2)):
@@ -66,14 +83,28 @@ def _surroundings(size: int):
                 owner = np.repeat(np.arange(last - first), np.diff(wanted.offsets.to_numpy()))
                 chosen = np.searchsorted(start, np.unique(offsets[owner] + wanted.flatten().to_numpy()))
                 start, strings, anchor, place = start[chosen], strings[chosen], anchor[chosen], place[chosen]
-                owner = first + np.searchsorted(offsets, start, "right") - 1
+                owner = np.searchsorted(offsets, start, "right") - 1
                 text = data.tobytes()
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(anchor.view(np.int64)), pa.array((place - start).astype(np.int32)), pa.array(ranks[owner]),
-                    pa.array(keys[owner]), pa.array((start - offsets[owner - first]).astype(np.int32)),
-                    pa.array(strings.astype(np.int32)),
-                    pa.array([text[a:b] for a, b in zip(start.tolist(), (start + strings + size - 1).tolist())], pa.binary())],
-                    names)
+                for begin, *row in zip(start.tolist(), anchor.view(np.int64).tolist(), (place - start).tolist(),
+                                       ranks[first + owner].tolist(), keys[first + owner].tolist(),
+                                       (start - offsets[owner]).tolist(), strings.tolist()):
+                    around = text[begin:begin + row[5] + size - 1]
+                    other = first_with.get(around)
+                    if other is None:
+                        first_with[around] = row
+                        held += len(around)
+                        continue
+                    if row[3:5] == other[3:5]:
+                        continue  # the same document once more
+                    if row[2:5] < other[2:5]:
+                        first_with[around], row = row, other
+                    repeats.append((row[3] ^ row[4], 0, row[2], row[3], row[4], len(around), None))
+                yield from rows(repeats)
+                repeats.clear()
+                if held > HELD_BYTES:
+                    yield from rows([(*row, around) for around, row in first_with.items()])
+                    first_with, held = {}, 0
+        yield from rows([(*row, around) for around, row in first_with.items()])
 
     return surroundings
 
@@ -123,6 +154,9 @@ def _repeats(size: int):
         for rows in batches:
             columns = [rows.column(k).to_pylist() for k in (0, 3, 4, 5, 1, 6)]
             for name, key, start, strings, place, text in zip(*columns):
+                if text is None:
+                    found.append((key, start, start + strings))
+                    continue
                 if name != anchor:
                     if len(fresh) > 1:
                         waiting += likely_repeats(fresh, size)
