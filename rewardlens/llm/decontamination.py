@@ -181,7 +181,7 @@ class ItemIndex:
 def best_matches(found: list[tuple]) -> list[tuple]:
     """Of overlapping finds of one item in one document keep the one with the fewest edits."""
     kept = []
-    for match in sorted(found, key=lambda m: (m[0], m[1], m[4], m[2])):
+    for match in sorted(found, key=lambda m: (m[0], m[1] is None, m[1] or 0, m[4], m[2])):
         if not any(match[2] < other[3] and other[2] < match[3] for other in kept
                    if other[:2] == match[:2]):
             kept.append(match)
