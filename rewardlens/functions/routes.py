@@ -18,7 +18,7 @@ REWARD_ISSUE = ("POST", "/rewards/")
 REWARD_VIEW = ("GET", "/rewards/")
 
 # Decimal integer text, optional sign, leading zeros allowed.
-DECIMAL_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -25,7 +25,7 @@ LOCAL_OFFSET_HOURS = 8
 
 # ISO 8601 date-time with a mandatory offset (Z or +hh:mm / -hh:mm) and an
 # optional fraction, as written by the web servers.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -67,9 +67,12 @@ def week_start(c: Column | str) -> Column:
     return F.timestamp_micros(monday * MICROS_PER_DAY)
 
 
-def utc_text(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format an instant as UTC wall-clock text, whatever the session zone."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), _col(c)), pattern)
+def utc_text(c: Column | str) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` text in UTC, whatever the session zone."""
+    seconds = floor_div(F.unix_micros(_col(c)), 1_000_000)
+    # A zone-less time has no clock changes that could shift or skip an hour.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=seconds)).cast("string")
 
 
 def wall_clock(c: Column | str, zone: str = LOCAL_ZONE) -> Column:

@@ -27,6 +27,8 @@ from rewardlens.functions.numbers import floor_div
 # few partitions.
 ID_RANGE_WIDTH = 1_000_000
 PARTITION_COLUMN = "id_range"
+# Rows without an id have a partition of their own, far from any real one.
+NO_ID_RANGE = -(1 << 62)
 
 
 def latest_versions(rows: DataFrame, key: str = "id", order: tuple[str, ...] = ("updated_at", "status")) -> DataFrame:
@@ -57,11 +59,12 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str = "id
     """Upsert ``batch`` into ``table`` (made by ``create_merge_table``) by ``key``; returns a scan of it.
 
     Matched keys take the later version, new keys are inserted, and merging
-    the same rows again changes nothing.
+    the same rows again changes nothing.  NULL counts as one key.
     """
     data_columns = [c for c in spark.table(table).columns if c != PARTITION_COLUMN]
-    incoming = batch.select(*data_columns).withColumn(PARTITION_COLUMN, floor_div(F.col(key), range_width))
-    touched = sorted(r[0] for r in incoming.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
+    incoming = batch.select(*data_columns).withColumn(
+        PARTITION_COLUMN, F.coalesce(floor_div(F.col(key), range_width), F.lit(NO_ID_RANGE)))
+    touched = sorted(r[0] for r in incoming.select(PARTITION_COLUMN).distinct().collect())
     current = spark.table(table).where(F.col(PARTITION_COLUMN).isin(touched))
     merged = latest_versions(current.unionByName(incoming), key, order)
     version = f"{_location(spark, table)}/v-{uuid.uuid4().hex[:12]}"

@@ -8,6 +8,7 @@ marker when asked not to, and raise on failure.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -23,6 +24,10 @@ NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"
 # CSV times carry their offset so files read back the same in any zone.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# A text that no value has; with the default, the reader would take quoted empty text for NULL.
+NULL_MARK = "\u0001"
+MAX_CSV_ROWS = 1_000_000
+
 _avro_format: str | None = None
 
 
@@ -40,18 +45,19 @@ def avro_format(spark: SparkSession) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             timestamp_format: str | None = None, multiline: bool = False) -> DataFrame:
+             timestamp_format: str | None = None) -> DataFrame:
     """CSV files with a header row.
 
     With a ``schema`` fields map to columns by position and the header names
     are ignored; without one, types are inferred (one extra pass) and
     column names come from the header, lower-cased.  Values are never
-    trimmed; an empty unquoted field is NULL.  ``multiline`` allows quoted
-    line breaks inside values, at the cost of reading each file in one task.
+    trimmed; an empty unquoted field is NULL, a quoted one is empty text.
+    Quoted values may hold line breaks, so each file is read by one task:
+    large tables should come in many files, as ``write_csv`` makes them.
     """
     reader = (spark.read.option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("multiLine", multiline))
+              .option("nullValue", NULL_MARK).option("multiLine", True))
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     if schema is not None:
@@ -69,15 +75,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", success_mar
     """
     writer = (df.write.mode(mode).option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("timestampFormat", timestamp_format))
+              .option("timestampFormat", timestamp_format).option("maxRecordsPerFile", MAX_CSV_ROWS))
     if not success_marker:
         writer = writer.options(**NO_SUCCESS_MARKER)
     writer.csv(path)
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line in column ``value``; LF or CR LF ends a line."""
-    return spark.read.text(path)
+    """One row per line in column ``value``; LF or CR LF ends a line, a lone CR does not."""
+    return without_line_end(spark.read.text(path, lineSep="\n"))
+
+
+def without_line_end(lines: DataFrame) -> DataFrame:
+    """Lines split at LF, less the CR of a CR LF."""
+    return lines.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
 
 
 def read_avro(spark: SparkSession, path: str, avro_schema: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from rewardlens.functions.routes import strict_int
 from rewardlens.functions import logs, numbers, routes, times
 
 UTC = dt.timezone.utc
@@ -121,3 +122,22 @@ def test_tokens(spark, line, tokens, n):
 ])
 def test_malformed_reason(spark, line, reason):
     assert one(spark, logs.malformed_reason("v"), line) == reason
+
+
+def test_utc_text_ignores_clock_changes_of_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # The clocks of Sydney skip 02:00 to 03:00 on 2024-10-06 and repeat it on 2024-04-07.
+    seconds = [1712421000, 1728181800, 1728178200]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+        df = spark.createDataFrame([(s,) for s in seconds], "s long").select(times.utc_text(F.timestamp_seconds("s")).alias("x"))
+        assert [r.x for r in df.collect()] == ["2024-04-06 16:30:00", "2024-10-06 02:30:00", "2024-10-06 01:30:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_trailing_line_ends_are_not_part_of_numbers_or_times(spark):
+    row = spark.range(1).select(
+        strict_int(F.lit("12\r")).alias("a"), strict_int(F.lit("12\n")).alias("b"), strict_int(F.lit("12")).alias("c"),
+        times.parse_iso_instant(F.lit("2024-01-01T00:00:00Z\r")).alias("d")).first()
+    assert tuple(row) == (None, None, 12, None)

@@ -168,3 +168,26 @@ def test_jdbc_overwrite_then_append(spark):
     back = files.read_jdbc(spark, url, "C", props)
     assert back.count() == 6
     assert sorted(r[1] or "" for r in back.collect())[-1] == "Ünï "
+
+
+def test_csv_keeps_empty_text_and_line_breaks(spark):
+    texts = ["", None, "a\nb", "a\r\nb", "a\rb", 'quote " and, comma', "back\\slash", " outer ", "null"]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "id int, note string")
+    path = new_work_dir(spark, "t-csv-text")
+    files.write_csv(df, path)
+    assert rows(files.read_csv(spark, path, schema=df.schema)) == rows(df)
+
+
+def test_text_lines_end_at_line_feeds_only(spark, tmp_path):
+    (tmp_path / "log.txt").write_bytes(b"a\rb\nc\r\n\nd")
+    assert [r.value for r in files.read_text(spark, str(tmp_path)).collect()] == ["a\rb", "c", "", "d"]
+
+
+def test_merge_keeps_one_row_without_id(spark):
+    database = new_database(spark, "t_merge_null")
+    table = merge.create_merge_table(
+        spark, f"`{database}`.tx", "id BIGINT, status STRING, updated_at TIMESTAMP, reward_campaign_id INT",
+        new_work_dir(spark, "t-merge-null"))
+    batch = spark.createDataFrame([(None, "issued", TX_ROWS[0][2], 1), TX_ROWS[0]], REWARD_TRANSACTION)
+    merge.merge_into(spark, table, batch)
+    assert rows(merge.merge_into(spark, table, batch)) == rows(batch)
