@@ -5,15 +5,12 @@ text, reward id text)`` with the least and greatest time and a row count
 (``routed_sessions``: the log is windowed once and the reduced fragments are
 checkpointed).  From that table:
 
-* the session rows: bounds, the sorted distinct id lists and the session's
-  viewed campaign ids and issued reward ids with their times;
-* the flag: each issued reward is joined to the mapping by reward id (a
-  reward sits in few campaigns, so this fans out little) and the offering
-  campaigns are tested against the session's views.  No campaign-by-reward
-  pairs are emitted; the plan is one chain, so nothing is computed twice.
-
-``matched_pairs`` and ``attributed_sessions`` give the same answer as a pure
-join plan, used where the pairs themselves are wanted.
+* the session rows: bounds and the sorted distinct id lists;
+* the flag: each distinct issued reward is joined to the mapping by reward id (a
+  reward sits in few campaigns, so this fans out little), and the offering
+  campaigns to the distinct ones viewed in the session (``matched_pairs``).
+  Campaign-by-reward pairs without a link are never made, and the work grows in
+  proportion to a session's length.
 
 For the ordered reading, a pair counts when the campaign's first view in the
 session is strictly earlier than the reward's last issue, which is exactly
@@ -75,52 +72,20 @@ def attributed_sessions(routes: DataFrame, mapping: DataFrame, ordered: bool = F
 
 
 def session_rows(routes: DataFrame) -> DataFrame:
-    """Per session: bounds, requests, sorted distinct id texts, and the viewed and issued INT ids with times.
-
-    ``views`` holds ``(id, t)`` with a viewed campaign's first view time,
-    ``issues`` an issued reward's last issue time, once per route row (an id
-    may repeat, once per time bucket it was seen in, which changes no test).
-    """
-    c, r = strict_int("campaign_id"), strict_int("reward_id")
+    """Per session: bounds, requests and the sorted distinct id texts."""
     return (routes.groupBy(*SESSION_KEYS)
             .agg(F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end"),
                  F.sum("rows").alias("requests"),
                  F.array_sort(F.collect_set("campaign_id")).alias("campaign_ids"),
-                 F.array_sort(F.collect_set("reward_id")).alias("reward_ids"),
-                 F.collect_list(F.when(c.isNotNull(), F.struct(c.alias("id"), F.col("first_time").alias("t"))))
-                 .alias("views"),
-                 F.collect_list(F.when(r.isNotNull(), F.struct(r.alias("id"), F.col("last_time").alias("t"))))
-                 .alias("issues")))
-
-
-# Spread of NULL join keys over partitions when the mapping is not broadcast.
-NULL_KEY_SALT = 1024
-
-
-def flag_sessions(sessions: DataFrame, mapping: DataFrame, ordered: bool = False,
-                  broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Adds ``reward_driven_by_campaign_view`` to per-session rows with ``views`` and ``issues``.
-
-    Each issued reward is looked up in the mapping (a reward sits in few
-    campaigns) and the campaigns offering it are tested against the
-    session's views.  With a broadcast mapping the rows stay partitioned by
-    session, so regrouping them needs no shuffle.
-    """
-    links = broadcast_if_small(distinct_links(mapping), broadcast_max_rows)
-    keep = [c for c in sessions.columns if c not in SESSION_KEYS]
-    exploded = sessions.select("*", F.explode_outer("issues").alias("_i"))
-    salt = -1 - F.pmod(F.xxhash64(*SESSION_KEYS), F.lit(NULL_KEY_SALT))
-    exploded = exploded.withColumn("_k", F.coalesce(F.col("_i.id").cast("long"), salt))
-    joined = exploded.join(links, (exploded["_k"] == links["reward_id"].cast("long")) & exploded["_i"].isNotNull(),
-                           "left")
+                 F.array_sort(F.collect_set("reward_id")).alias("reward_ids")))
 
-    def offered_view(v):
-        hit = v["id"] == F.col("campaign_id")
-        return hit & (v["t"] < F.col("_i.t")) if ordered else hit
 
-    hit = F.coalesce(F.exists("views", offered_view), F.lit(False))
-    return (joined.groupBy(*SESSION_KEYS)
-            .agg(*[F.first(c).alias(c) for c in keep], F.bool_or(hit).alias("reward_driven_by_campaign_view")))
+def with_attribution(sessions: DataFrame, routes: DataFrame, mapping: DataFrame, ordered: bool = False,
+                     broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Adds ``reward_driven_by_campaign_view`` to session rows, from the routes of the same sessions."""
+    flagged = attributed_sessions(routes, mapping, ordered, broadcast_max_rows).withColumn("_hit", F.lit(True))
+    return sessions.join(flagged, SESSION_KEYS, "left").withColumn(
+        "reward_driven_by_campaign_view", F.coalesce("_hit", F.lit(False))).drop("_hit")
 
 
 def session_report(log: DataFrame, mapping: DataFrame, ordered: bool = False, keep_all: bool = False,
@@ -144,7 +109,7 @@ def session_report(log: DataFrame, mapping: DataFrame, ordered: bool = False, ke
         sessions = sessions.where(F.col("session_start") >= F.lit(instant(start)))
     if end is not None:
         sessions = sessions.where(F.col("session_start") <= F.lit(instant(end)))
-    report = flag_sessions(sessions, mapping, ordered, broadcast_max_rows)
+    report = with_attribution(sessions, routes, mapping, ordered, broadcast_max_rows)
     columns = [
         "user_id", "session_start", "session_end",
         F.array_join("campaign_ids", ",").alias("campaigns"),

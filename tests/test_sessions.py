@@ -191,3 +191,16 @@ def test_strict_sessions_refine_default_sessions(spark, sf001):
     pairs = default.join(strict, ["user_id", "timestamp"]).select("user_id", "d", "s").distinct()
     # Each strict session lies inside one default session.
     assert pairs.groupBy("user_id", "s").count().where("count > 1").count() == 0
+
+
+def test_long_session_is_attributed(spark):
+    """One session of 32,000 requests with as many different ids; only the last reward is offered."""
+    n = 16_000
+    rows = spark.range(2 * n).select(
+        F.timestamp_seconds(F.lit(1704067200) + F.col("id")).alias("timestamp"),
+        F.when(F.col("id") < n, "GET").otherwise("POST").alias("http_method"),
+        F.concat(F.when(F.col("id") < n, "/campaigns/").otherwise("/rewards/"), F.col("id")).alias("http_path"),
+        F.lit("u").alias("user_id"))
+    mapping = spark.createDataFrame([(7, 2 * n - 1), (n + 1, n)], "campaign_id int, reward_id int")
+    report = attribution.session_report(rows, mapping).collect()
+    assert [(r.campaigns.count(","), r.reward_driven_by_campaign_view) for r in report] == [(n - 1, True)]
