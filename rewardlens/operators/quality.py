@@ -26,7 +26,7 @@ def missing_required(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-NULL ``fk`` matches no parent ``pk``; repeated parents change nothing."""
-    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull())
     return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_pk"), "left_anti")
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rewardlens.context import default_parallelism, shared_root
@@ -104,6 +104,23 @@ class RatingModel:
         scored = self.als.transform(pairs).join(self.user_bias, "user")
         return scored.withColumn("prediction", F.col("prediction") + F.lit(self.mean) + F.col("bias"))
 
+    def predict_all(self, pairs: DataFrame) -> DataFrame:
+        """As ``predict``, but pairs with an unknown user or item stay and get the mean rating."""
+        als = self.als.copy().setColdStartStrategy("nan")
+        scored = als.transform(pairs).join(self.user_bias, "user", "left")
+        known = F.nanvl(F.col("prediction") + F.col("bias"), F.lit(0.0))
+        return scored.withColumn("prediction", F.coalesce(known, F.lit(0.0)) + F.lit(self.mean)).drop("bias")
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder ``path``."""
+        self.als.write().save(f"{path}/als")
+        self.user_bias.withColumn("mean", F.lit(self.mean)).write.parquet(f"{path}/users")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RatingModel:
+        users = spark.read.parquet(f"{path}/users")
+        return cls(ALSModel.load(f"{path}/als"), users.first()["mean"], users.select("user", "bias"))
+
 
 def fit_rating_model(data: DataFrame, rank: int = 10, reg_param: float = 0.3, max_iter: int = 15,
                      seed: int = 7) -> RatingModel:
@@ -171,3 +188,49 @@ def holdout_error(ratings: DataFrame, cutoff, **params) -> DataFrame:
     return err.agg(F.count(F.lit(1)).alias("n_test"),
                    F.sqrt(F.avg(F.col("b") * F.col("b"))).alias("baseline_rmse"),
                    F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"))
+
+
+def rmse(predicted: DataFrame) -> float:
+    """Root mean squared difference of ``prediction`` and ``rating``."""
+    error = F.col("prediction") - F.col("rating")
+    return predicted.agg(F.sqrt(F.avg(error * error))).first()[0]
+
+
+def retrain_monthly(ratings: DataFrame, store: str, **params) -> DataFrame:
+    """Refit the rating model every UTC month and publish it when it predicts that month no worse.
+
+    Each month with ratings, except the first, tests a candidate fit to all
+    earlier ratings against the model published last, which is read back from
+    ``store`` (a new folder; every published model stays there under its
+    month).  Returns ``month, n_train, n_test, baseline_rmse, candidate_rmse,
+    current_rmse, published``.  Ratings without a user, reward, rating or time
+    are left out.
+    """
+    spark = ratings.sparkSession
+    shared_root(spark)
+    rated = ratings.dropna(subset=["user_id", "reward_id", "rating", "rated_at"])
+    users = dense_ids(rated, "user_id", "user").checkpoint()
+    rated = rated.withColumn("month", F.trunc("rated_at", "month")).join(users, "user_id").checkpoint()
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        return latest_ratings(rows.withColumn("user_id", F.col("user"))).select(
+            F.col("user_id").alias("user"), F.col("reward_id").alias("item"),
+            F.col("rating").cast("double").alias("rating")).checkpoint()
+
+    # One step per calendar month; each works on the cluster.
+    months = [r["month"] for r in rated.select("month").distinct().orderBy("month").collect()]
+    runs, current = [], None
+    for month in months[1:]:
+        train, test = pairs(rated.where(F.col("month") < F.lit(month))), pairs(rated.where(F.col("month") == F.lit(month)))
+        candidate = fit_rating_model(train, **params)
+        candidate_rmse = rmse(candidate.predict_all(test))
+        current_rmse = rmse(RatingModel.load(spark, current).predict_all(test)) if current else None
+        published = current_rmse is None or candidate_rmse <= current_rmse
+        if published:
+            current = f"{store}/{month:%Y-%m}"
+            candidate.save(current)
+        baseline = rmse(test.withColumn("prediction", F.lit(candidate.mean)))
+        runs.append((month, train.count(), test.count(), baseline, candidate_rmse, current_rmse, published))
+    return spark.createDataFrame(
+        runs, "month date, n_train long, n_test long, baseline_rmse double, candidate_rmse double, "
+              "current_rmse double, published boolean")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardlens.context import pin_utc
+from rewardlens.context import new_work_dir, pin_utc
 from rewardlens.functions.routes import reward_issue_id, strict_int
 from rewardlens.functions.times import instant
 from rewardlens.operators import recommend
@@ -25,7 +25,7 @@ def issue_strengths(log: DataFrame, rewards: DataFrame) -> DataFrame:
     issued = (log.where(F.col("user_id").isNotNull())
               .select("user_id", strict_int(reward_issue_id()).alias("reward_id"))
               .where(F.col("reward_id").isNotNull()))
-    known = rewards.select(F.col("id").alias("reward_id")).where(F.col("reward_id").isNotNull()).distinct()
+    known = rewards.select(F.col("id").alias("reward_id")).where(F.col("reward_id").isNotNull())
     return (issued.join(known, "reward_id", "left_semi")
             .groupBy("user_id", "reward_id").agg(F.count(F.lit(1)).alias("strength")))
 
@@ -41,3 +41,9 @@ def rating_model_holdout_error(spark: SparkSession, tables_dir: str, cutoff: str
     """RMSE of the rating model on ratings after ``cutoff`` against the mean-rating baseline."""
     pin_utc(spark)
     return recommend.holdout_error(tables.ratings(spark, tables_dir), instant(cutoff))
+
+
+def retrain_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retraining: each candidate's error against the published model's, and which were published."""
+    pin_utc(spark)
+    return recommend.retrain_monthly(tables.ratings(spark, tables_dir), new_work_dir(spark, "rating-models"))

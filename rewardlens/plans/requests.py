@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rewardlens.context import pin_utc
+from rewardlens.context import pin_utc, shared_root
 from rewardlens.functions.routes import (CAMPAIGN_VIEW, REWARD_ISSUE, REWARD_VIEW, campaign_view_id, matches_route,
                                          path_field, reward_issue_id, strict_int)
 from rewardlens.functions.times import MICROS_PER_SECOND, local_date, whole_seconds
-from rewardlens.operators.joins import broadcast_if_small
 from rewardlens.operators.sessions import SESSION_GAP_SECONDS, clean_requests, session_bounds, sessionize
 from rewardlens.sources import tables
 
@@ -213,15 +212,16 @@ def coalesce_default(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partition_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each known request with its user's first and last request time.
 
-    Computed as a per-user aggregate (partial on the map side) joined back,
-    broadcast when the user table is small enough.
+    Computed as a per-user aggregate (partial on the map side) joined back.
+    The aggregate is checkpointed: it is computed once, and the join can
+    then split the rows of a busy user.
     """
     pin_utc(spark)
     log = clean_requests(tables.http_log(spark, tables_dir)).select("user_id", "timestamp")
     per_user = log.groupBy(F.col("user_id").alias("_u")).agg(
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
-    per_user = broadcast_if_small(per_user)
-    return (log.join(per_user, F.col("user_id") == F.col("_u"))
+    shared_root(spark)
+    return (log.join(per_user.checkpoint(), F.col("user_id") == F.col("_u"))
             .select("user_id", "timestamp", "first_seen", "last_seen"))
 
 

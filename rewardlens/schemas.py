@@ -1,4 +1,4 @@
-"""Declared schemas of the five platform tables and the HTTP log Avro record."""
+"""Declared schemas of the platform's tables and the HTTP log Avro record."""
 
 from __future__ import annotations
 
@@ -47,6 +47,15 @@ REWARD_RATING = T.StructType([
     T.StructField("rated_at", T.TimestampType()),
 ])
 
+VOUCHER_HISTORY = T.StructType([
+    T.StructField("voucher_id", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("reward_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("note", T.StringType()),
+])
+
 TABLES = {
     "campaign": CAMPAIGN,
     "reward_campaign": REWARD_CAMPAIGN,
@@ -55,6 +64,7 @@ TABLES = {
     "http_log": HTTP_LOG,
     "http_log_lines": HTTP_LOG_LINES,
     "reward_rating": REWARD_RATING,
+    "voucher_history": VOUCHER_HISTORY,
 }
 
 # The HttpLog Avro record: a nullable microsecond instant and three nullable

@@ -51,3 +51,7 @@ def http_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reward_rating")
+
+
+def vouchers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "voucher_history")

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["campaign", "reward_campaign", "campaign_reward_mapping", "reward_transaction",
-          "http_log", "http_log_lines", "reward_rating"]
+          "http_log", "http_log_lines", "reward_rating", "voucher_history"]
 
 
 def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
