@@ -56,6 +56,17 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield last
 
 
+def joined_spans(spans: list[tuple]) -> list[tuple]:
+    """``row, start, end`` with overlapping and touching spans of a row made one."""
+    joined: list[list] = []
+    for row, start, end in sorted(spans):
+        if joined and joined[-1][0] == row and start <= joined[-1][2]:
+            joined[-1][2] = max(joined[-1][2], end)
+        else:
+            joined.append([row, start, end])
+    return [tuple(span) for span in joined]
+
+
 def _surroundings(size: int):
     names = ["anchor", "place", "rank", "row", "start", "strings", "text"]
 
@@ -98,8 +109,9 @@ def _surroundings(size: int):
                         continue  # the same document once more
                     if row[2:5] < other[2:5]:
                         first_with[around], row = row, other
-                    repeats.append((row[3] ^ row[4], 0, row[2], row[3], row[4], len(around), None))
-                yield from rows(repeats)
+                    repeats.append((row[3], row[4], row[4] + len(around)))
+                yield from rows([(key ^ first, 0, 0, key, first, end - first, None)
+                                 for key, first, end in joined_spans(repeats)])
                 repeats.clear()
                 if held > HELD_BYTES:
                     yield from rows([(*row, around) for around, row in first_with.items()])
