@@ -97,14 +97,21 @@ def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 class ContextTree:
-    """The weighted tree: for each depth and bit its contexts, their estimates and own weights."""
+    """The weighted tree: for each depth and bit its contexts, their estimates and own weights.
 
-    def __init__(self, runs: np.ndarray, counts: np.ndarray, depth: int):
-        self.depth, self.nodes = depth, {}
+    A tree can be built in parts.  One with a ``least`` depth ends there and is whole if the
+    runs include all that share their last ``least`` context bytes; ``summary`` then says how
+    well its contexts explain the counts.  The summaries of all such parts, added up, are what
+    the tree of the shorter contexts takes as ``longer``.
+    """
+
+    def __init__(self, runs: np.ndarray, counts: np.ndarray, depth: int, least: int = 0,
+                 longer: dict[int, tuple[np.ndarray, np.ndarray]] | None = None):
+        self.depth, self.least, self.nodes = depth, least, {}
         order = np.argsort(runs)
         runs, counts = runs[order], counts[order].astype(np.float64)
-        below: dict[int, tuple] = {}
-        for level in range(depth, -1, -1):
+        self.below = below = dict(longer or {})
+        for level in range(depth, least - 1, -1):
             if level < depth:
                 runs = runs & np.uint64((1 << (8 * level + 8)) - 1)
                 runs, inverse = np.unique(runs, return_inverse=True)
@@ -118,17 +125,22 @@ class ContextTree:
                 zeros = (np.add.reduceat(counts, start) if len(start) else np.zeros(0)) - ones
                 own = _kt(zeros, ones)
                 total, share = own, np.ones(len(own))
-                if level < depth:
-                    longer, weighted, zeros_below, ones_below = below[bit]
-                    parent = np.searchsorted(names, longer & np.uint64((1 << (8 * level + bit)) - 1))
-                    sums = [np.bincount(parent, x, len(names)) for x in (weighted, zeros_below, ones_below)]
-                    # Counts of contexts too rare for the tree form one more child.
-                    split = sums[0] + _kt(np.maximum(zeros - sums[1], 0), np.maximum(ones - sums[2], 0))
-                    total = np.logaddexp(own, split) - np.log(2)
+                if bit in below:
+                    children, weighted = below[bit]
+                    parent = np.searchsorted(names, children & np.uint64((1 << (8 * level + bit)) - 1))
+                    total = np.logaddexp(own, np.bincount(parent, weighted, len(names))) - np.log(2)
                     share = np.exp(own - np.log(2) - total)
-                below[bit] = names, total, zeros, ones
+                below[bit] = names, total
                 self.nodes[level, bit] = names, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), share.astype(np.float32)
 
+    def summary(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """For each bit the contexts one byte shorter than ``least`` and the weighted log probabilities below them."""
+        found = {}
+        for bit, (names, total) in self.below.items():
+            parents, inverse = np.unique(names & np.uint64((1 << (8 * self.least - 8 + bit)) - 1), return_inverse=True)
+            found[bit] = parents, np.bincount(inverse, total, len(parents))
+        return found
+
     def log_probabilities(self, runs: np.ndarray) -> np.ndarray:
         """Log10 probability of each run's last byte after the bytes before it."""
         result = np.zeros(len(runs))

@@ -8,14 +8,16 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rewardlens.context import new_work_dir
 from rewardlens.llm import language_model
+from rewardlens.llm.arrow_text import blocks
 from rewardlens.llm.common_prefixes import repeated_starts
 from rewardlens.llm.components import connected_components
-from rewardlens.llm.context_tree import ContextTree
+from rewardlens.llm.context_tree import ContextTree, byte_runs, symbol_stream
 from rewardlens.llm.decontamination import find_contamination
 from rewardlens.llm.divergence import judge_quality
 from rewardlens.llm.language_model import score_texts
@@ -84,6 +86,22 @@ def test_word_frequencies(documents, monkeypatch):
         assert row.score < 0
 
 
+def test_rare_runs_count_in_full(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_RUNS", 50)  # so that nearly all runs take the join
+    monkeypatch.setattr(language_model, "_TREE_RUNS", 100)
+    rows = {row.doc_id: row.text or "" for row in documents.collect()}
+
+    def runs(texts):
+        return np.concatenate([byte_runs(*symbol_stream(data, offsets), language_model.DEPTH)
+                               for _, _, data, offsets in blocks(pa.array(texts))])
+
+    tree = ContextTree(*np.unique(runs([t for k, t in rows.items() if k % 4]), return_counts=True), language_model.DEPTH)
+    for row in score_texts(documents, F.col("doc_id") % 4 != 0).collect():
+        own = runs([rows[row.doc_id]])
+        assert math.isclose(row.score, tree.log_probabilities(own).sum(), rel_tol=1e-5)
+        assert math.isclose(row.bits_per_byte, -row.score / math.log10(2) / len(own), rel_tol=1e-9)
+
+
 def test_context_tree_is_a_distribution():
     runs = np.array([0x616162, 0x616163, 0x626162, 0x636261], np.uint64)
     tree = ContextTree(runs, np.array([5, 2, 1, 4]), 2)
