@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rewardlens.context import shared_root
+
 UNKNOWN = "unknown"
 OPEN, CLOSE = "<|", "|>"
 END = "<|end|>\n"
@@ -36,6 +38,32 @@ def _rendered(turns: Column, speaker: Column) -> Column:
         F.array_join(state["parts"], "").alias("rendered"), state["mask"].alias("mask")))
 
 
+def _with_other_parts(rows: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add what parts of longer conversations need from the others, in rows of their own.
+
+    ``guest`` is one of the conversation's participants, ``opening`` a system turn of an
+    earlier part that comes before anyone speaks.
+    """
+    place, is_system = F.struct("turn", "speaker"), F.col("speaker") == "system"
+    longer = turns.groupBy(F.col("conv_id").alias("conv")).agg(
+        F.min("part").alias("first_part"), F.max("part").alias("last_part")).filter(
+        "first_part < last_part").select("conv").checkpoint()
+    rows = rows.withColumns({"guest": F.lit(None).cast("string"), "opening": F.lit(None).cast(rows.schema["own"].dataType)})
+    if longer.isEmpty():
+        return rows
+    same = F.col("conv_id").eqNullSafe(F.col("conv"))
+    parts = turns.select("conv_id", "part").distinct().join(longer, same, "left_semi")
+    guests = turns.filter(~is_system).select(F.col("conv_id").alias("conv"), F.col("speaker").alias("guest")).distinct()
+    first_words = turns.filter(~is_system).join(longer, same, "left_semi").groupBy(F.col("conv_id").alias("conv")).agg(
+        F.min(place).alias("first_words"))
+    opening = turns.filter(is_system).join(first_words, same).filter(place < F.col("first_words")).select(
+        "conv", F.col("part").alias("from_part"), F.struct("turn", "speaker", "text").alias("opening")).distinct()
+    return rows.unionByName(
+        parts.join(guests, same).select("conv_id", "part", "guest"), allowMissingColumns=True).unionByName(
+        parts.join(opening, same & (F.col("part") > F.col("from_part"))).select("conv_id", "part", "opening"),
+        allowMissingColumns=True)
+
+
 def rotate_perspectives(conversations: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Render every conversation once for each participant.
 
@@ -45,22 +73,27 @@ def rotate_perspectives(conversations: DataFrame, turns_per_part: int = 256) ->
     one takes their place, so a conversation of system turns alone gives no row.
 
     Conversations longer than ``turns_per_part`` turn numbers continue in further
-    parts, so no task ever holds an unbounded dialogue; a part is rendered for the
-    participants who speak in it.  Exactly repeated rows count once.  Turns that share
+    parts, so no task ever holds an unbounded dialogue.  Every part is rendered for all
+    participants of the conversation, so a participant's parts in order are the whole
+    dialogue.  Each part begins with the system turns that open the conversation;
+    ``n_turns`` counts only the part's own.  Exactly repeated rows count once.  Turns that share
     a number are ordered by speaker and text, unnumbered ones come first.  A null
     speaker is ``unknown``, a null text is empty, and rows without ``conv_id`` form a
     conversation of their own.  Other columns are ignored.
     """
+    shared_root(conversations.sparkSession)
     turn = F.col("turn").cast("long")
     turns = conversations.select(
         "conv_id", F.floor(F.coalesce(turn, F.lit(0)) / turns_per_part).alias("part"), turn.alias("turn"),
-        F.coalesce("role", F.lit(UNKNOWN)).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    parts = turns.groupBy("conv_id", "part").agg(
-        F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+        F.coalesce("role", F.lit(UNKNOWN)).alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = turns.select("conv_id", "part", F.struct("turn", "speaker", "text").alias("own"))
+    parts = _with_other_parts(rows, turns).groupBy("conv_id", "part").agg(
+        F.array_sort(F.collect_set("own")).alias("turns"), F.array_sort(F.collect_list("opening")).alias("opening"),
+        F.collect_list("guest").alias("guests"))
     # array_sort puts null turn numbers first, as struct fields compare with nulls lowest.
-    speakers = F.array_sort(F.array_distinct(F.filter(F.transform("turns", lambda t: t["speaker"]),
-                                                      lambda s: s != "system")))
+    speakers = F.array_sort(F.array_distinct(F.concat("guests", F.filter(
+        F.transform("turns", lambda t: t["speaker"]), lambda s: s != "system"))))
     return (
         parts.withColumn("assistant", F.explode(speakers))
-        .withColumn("seen", _rendered(F.col("turns"), F.col("assistant")))
+        .withColumn("seen", _rendered(F.concat("opening", "turns"), F.col("assistant")))
         .select("conv_id", "part", "assistant", F.size("turns").alias("n_turns"), "seen.rendered", "seen.mask"))

@@ -66,6 +66,23 @@ def test_perspectives(spark):
     assert [row.rendered[a:b] for a, b in row.mask] == ["Hello<|end|>\n"]
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_long_dialogues_are_whole_for_everyone(spark, conv_id):
+    # Made-up turns; cy speaks only at the end, and a later system turn stays where it is.
+    turns = [(0, "system", "Be kind."), (1, "ann", "Hi"), (2, "bob", "Hello"), (3, "ann", "So"), (4, "system", "Go on."),
+             (5, "bob", "Yes"), (6, "cy", "Bye")]
+    rows = spark.createDataFrame([(conv_id, *t) for t in turns], "conv_id long, turn int, role string, text string")
+    found = rotate_perspectives(rows, turns_per_part=3).collect()
+    (whole,) = [r for r in rotate_perspectives(rows).collect() if r.assistant == "cy"]
+    assert sorted((r.assistant, r.part, r.n_turns) for r in found) == [
+        (who, part, n) for who in ("ann", "bob", "cy") for part, n in enumerate((3, 3, 1))]
+    opening = "<|system|>\nBe kind.<|end|>\n"
+    parts = [r for r in sorted(found, key=lambda r: r.part) if r.assistant == "cy"]
+    assert all(r.rendered.startswith(opening) for r in parts)
+    assert opening + "".join(r.rendered.removeprefix(opening) for r in parts) == whole.rendered
+    assert [[r.rendered[a:b] for a, b in r.mask] for r in parts] == [[], [], ["Bye<|end|>\n"]]
+
+
 OPERATORS = {
     "quality": lambda d: score_quality(d, train_line_model(d.withColumn("good", F.length("text") > 50))),
     "language": lambda d: predict_language(d, train_language_model(d)),
