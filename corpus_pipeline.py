@@ -19,6 +19,10 @@ from rewardlens.llm.resharding import reshard
 from rewardlens.llm.tables import table
 
 
+#: Documents whose shingle sets are at least so alike count as copies in a training corpus.
+NEAR_PERCENT = 80
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     rejected = judge_quality(docs).filter("NOT kept").select("doc_id")
@@ -27,7 +31,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of every near-duplicate class."""
-    dropped = near_duplicate_classes(docs).filter("NOT kept").select("doc_id")
+    dropped = near_duplicate_classes(docs, NEAR_PERCENT).filter("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rewardlens.context import shared_root
 from rewardlens.llm.arrow_text import blocks, mix
 from rewardlens.llm.components import connected_components
-from rewardlens.llm.shingle_profiles import (band_keys, min_hashes, most_odd_bits, odd_sketches,
+from rewardlens.llm.shingle_profiles import (band_keys, bands_for, min_hashes, most_odd_bits, odd_sketches,
                                              shingle_sets)
 
 TILE_MEMBERS = 256
@@ -29,41 +29,47 @@ TILE_BYTES = 16 << 20
 SKETCH_MARGIN = 0.18
 
 
-def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end, data, offsets in blocks(batch.column(1)):
-            sets = shingle_sets(data, offsets)
-            sizes = np.array([len(s) for s in sets])
-            full = np.flatnonzero(sizes)
-            names, bands = np.zeros(len(sets), np.int64), np.full(len(sets), None, object)
-            if len(full):
-                found = [sets[k] for k in full]
-                keys = band_keys(min_hashes(found))
-                for k, row, own in zip(full, keys, found):
-                    names[k] = mix(np.array([np.add.reduce(mix(own))]))[0].view(np.int64)
-                    bands[k] = row
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(start, end - start), pa.array(sizes, pa.int64()), pa.array(names),
-                pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_name", "bands"])
-
-
-def _tile_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From texts and the tiles they meet in to one row per tile with the shingle set and its sketch."""
-    names = ["tile", "doc_id", "sketch", "shingles"]
-    for batch in batches:
-        for start, _, data, offsets in blocks(batch.column(1)):
-            sets = shingle_sets(data, offsets)
-            rows = [k for k, own in enumerate(sets) if len(own)]
-            if not rows:
-                continue
-            sketches = odd_sketches(min_hashes([sets[k] for k in rows]))
-            tiles, ids = batch.column(2), batch.column(0)
-            for k, sketch in zip(rows, sketches):
-                own = tiles[start + k].as_py()
+def _profiles(n_bands: int):
+    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end, data, offsets in blocks(batch.column(1)):
+                sets = shingle_sets(data, offsets)
+                sizes = np.array([len(s) for s in sets])
+                full = np.flatnonzero(sizes)
+                names, bands = np.zeros(len(sets), np.int64), np.full(len(sets), None, object)
+                if len(full):
+                    found = [sets[k] for k in full]
+                    keys = band_keys(min_hashes(found, n_bands))
+                    for k, row, own in zip(full, keys, found):
+                        names[k] = mix(np.array([np.add.reduce(mix(own))]))[0].view(np.int64)
+                        bands[k] = row
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(own, pa.int64()), pa.array([ids[start + k].as_py()] * len(own), pa.int64()),
-                    pa.array([sketch.tobytes()] * len(own), pa.binary()),
-                    pa.array([sets[k].tobytes()] * len(own), pa.binary())], names)
+                    batch.column(0).slice(start, end - start), pa.array(sizes, pa.int64()), pa.array(names),
+                    pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_name", "bands"])
+
+    return profiles
+
+
+def _tile_members(n_bands: int):
+    def tile_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From texts and the tiles they meet in to one row per tile with the shingle set and its sketch."""
+        names = ["tile", "doc_id", "sketch", "shingles"]
+        for batch in batches:
+            for start, _, data, offsets in blocks(batch.column(1)):
+                sets = shingle_sets(data, offsets)
+                rows = [k for k, own in enumerate(sets) if len(own)]
+                if not rows:
+                    continue
+                sketches = odd_sketches(min_hashes([sets[k] for k in rows], n_bands))
+                tiles, ids = batch.column(2), batch.column(0)
+                for k, sketch in zip(rows, sketches):
+                    own = tiles[start + k].as_py()
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(own, pa.int64()), pa.array([ids[start + k].as_py()] * len(own), pa.int64()),
+                        pa.array([sketch.tobytes()] * len(own), pa.binary()),
+                        pa.array([sets[k].tobytes()] * len(own), pa.binary())], names)
+
+    return tile_members
 
 
 def connecting_links(ids: list[int], sketches: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple]:
@@ -78,7 +84,7 @@ def connecting_links(ids: list[int], sketches: np.ndarray, sets: list[np.ndarray
 
     left, right = np.triu_indices(len(ids), 1)
     odd = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1)
-    likely = np.flatnonzero(odd <= most_odd_bits(percent / 100 - SKETCH_MARGIN))
+    likely = np.flatnonzero(odd <= most_odd_bits(percent / 100 - SKETCH_MARGIN, bands_for(percent / 100)))
     links = []
     for k in likely[np.argsort(odd[likely], kind="stable")]:
         a, b = int(left[k]), int(right[k])
@@ -124,15 +130,16 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 85) -> DataFrame
     ``kept``.  Words are compared in lower case (A to Z); fewer than five words count as
     one shingle.  Null, empty and wordless texts have no shingles and no links.
 
-    Pairs at 85 percent share a band with a probability above 0.9999, more similar ones
-    still closer to 1.  Rows that repeat a ``doc_id`` count as one document; rows without
+    Pairs at ``percent`` share a band with a probability of 0.9999 or more, more similar
+    ones still closer to 1.  Rows that repeat a ``doc_id`` count as one document; rows without
     one are returned unlinked, kept and without a class.  Other columns are ignored.
     """
     spark = documents.sparkSession
     shared_root(spark)
+    bands = bands_for(percent / 100)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     profiles = documents.mapInArrow(
-        _profiles, "doc_id long, n_shingles long, set_name long, bands array<long>").checkpoint()
+        _profiles(bands), "doc_id long, n_shingles long, set_name long, bands array<long>").checkpoint()
     named = profiles.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = named.groupBy("set_name").agg(
         F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.max("n_shingles").alias("size")).checkpoint()
@@ -151,7 +158,7 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 85) -> DataFrame
         F.collect_list("tile").alias("tiles"))
     links = (
         documents.join(meeting, F.col("doc_id") == F.col("first_id")).select("doc_id", "text", "tiles")
-        .mapInArrow(_tile_members, "tile long, doc_id long, sketch binary, shingles binary")
+        .mapInArrow(_tile_members(bands), "tile long, doc_id long, sketch binary, shingles binary")
         .repartition("tile").sortWithinPartitions("tile").mapInArrow(_links(percent), "a long, b long"))
     components = connected_components(links.filter("a <> b"))
     classes = classes.select("set_name", "first_id").join(

@@ -7,11 +7,17 @@ import numpy as np
 from rewardlens.llm.arrow_text import LOWER, mix, shingle_hashes, span_hashes, word_spans
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 20, 6
+ROWS = 6
+#: The largest share of pairs at the threshold that may have no band in common.
+MISSED = 1e-4
 SKETCH_WORDS = 8
-_random = np.random.default_rng(11)
-_factors = _random.integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_offsets = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
+
+
+def bands_for(similarity: float) -> int:
+    """How many bands let all but ``MISSED`` of the pairs of this similarity share one."""
+    if similarity >= 1:
+        return 1
+    return int(np.ceil(np.log(MISSED) / np.log1p(-similarity ** ROWS)))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -30,12 +36,15 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return sets
 
 
-def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
-    """MinHash samples of non-empty sets, one row for each set."""
+def min_hashes(sets: list[np.ndarray], bands: int) -> np.ndarray:
+    """MinHash samples of non-empty sets for so many bands, one row for each set."""
+    random = np.random.default_rng(11)
+    factors = random.integers(1, 1 << 31, bands * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    offsets = random.integers(0, 1 << 32, bands * ROWS, dtype=np.uint32)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     shingles = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    samples = np.empty((len(sets), len(_factors)), np.uint32)
-    for k, (factor, offset) in enumerate(zip(_factors, _offsets)):
+    samples = np.empty((len(sets), len(factors)), np.uint32)
+    for k, (factor, offset) in enumerate(zip(factors, offsets)):
         hashes = shingles * factor + offset
         hashes ^= hashes >> np.uint32(15)  # without this, samples of small sets depend on each other
         hashes *= np.uint32(0x2C1B3C6D)
@@ -45,8 +54,8 @@ def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
     """A hash for each band of samples; sets that agree on a whole band share its key."""
-    parts = samples.reshape(len(samples), BANDS, ROWS).astype(np.uint64)
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(samples), 1))
+    parts = samples.reshape(len(samples), -1, ROWS).astype(np.uint64)
+    keys = np.tile(np.arange(parts.shape[1], dtype=np.uint64), (len(samples), 1))
     for k in range(ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, k])
     return keys.view(np.int64)
@@ -63,7 +72,7 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return sketches
 
 
-def most_odd_bits(similarity: float) -> int:
+def most_odd_bits(similarity: float, bands: int) -> int:
     """How many bits the sketches of sets of this similarity differ in, on average."""
-    size, differing = 64 * SKETCH_WORDS, 2 * BANDS * ROWS * (1 - similarity)
+    size, differing = 64 * SKETCH_WORDS, 2 * bands * ROWS * (1 - similarity)
     return int(np.ceil(size / 2 * (1 - np.exp(-2 * differing / size))))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rewardlens.context import new_work_dir
 from rewardlens.llm import language_model
 from rewardlens.llm.arrow_text import blocks
@@ -24,6 +25,7 @@ from rewardlens.llm.language_model import score_texts
 from rewardlens.llm.near_duplicates import near_duplicate_classes
 from rewardlens.llm.repeated_passages import remove_repeats
 from rewardlens.llm.resharding import min_cost_flow, number_slots, reshard, stored_size
+from rewardlens.llm.shingle_profiles import ROWS, bands_for
 
 SPACE = "\x20\x09-\x0D"
 
@@ -44,6 +46,20 @@ def test_near_duplicate_classes(documents):
     assert found == {k: (len(sets[k]), name[k], name[k] == k) for k in sets}
 
 
+def test_corpus_keeps_one_of_copies_at_80_percent(spark):
+    # Made-up texts: the first two share 32 of 40 shingles, the others 22 of 28.
+    texts = [(k, " ".join(f"{letter}{n}" for n in range(length)))
+             for k, letter, length in ((1, "a", 44), (2, "a", 36), (3, "b", 32), (4, "b", 26))]
+    left = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3, 4]
+
+
+def test_bands_find_pairs_at_the_threshold():
+    assert bands_for(0.85) == 20
+    for similarity in (0.8, 0.85, 0.9):
+        assert (1 - similarity ** ROWS) ** bands_for(similarity) <= 1e-4
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
