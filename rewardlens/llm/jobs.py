@@ -16,8 +16,10 @@ from rewardlens.llm.divergence import judge_quality
 from rewardlens.llm.language import predict_language, train_language_model
 from rewardlens.llm.language_model import score_texts
 from rewardlens.llm.line_quality import score_quality, train_line_model
+from rewardlens.llm.merkle import build_manifest, fold, row_digest, siblings
 from rewardlens.llm.mixing import mix_sources
 from rewardlens.llm.near_duplicates import near_duplicate_classes
+from rewardlens.llm.periodic_runs import collapse_runs
 from rewardlens.llm.perspectives import rotate_perspectives
 from rewardlens.llm.repeated_passages import remove_repeats
 from rewardlens.llm.resharding import number_slots, reshard, stored_size
@@ -88,3 +90,29 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document once passages of 100 bytes that stand earlier are removed."""
     return remove_repeats(table(spark, tables_dir, "documents")).withColumn(
         "kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
+
+
+def collapsed_documents(documents: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest one, and digests of all runs and of the collapsed text."""
+    order = F.transform("runs", lambda run: F.struct(
+        run["length"], (-run["start"]).alias("start"), (-run["period"]).alias("period")))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return collapse_runs(documents).withColumn("longest", F.array_max(order)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def verified_documents(documents: DataFrame) -> DataFrame:
+    """The manifest of ``documents``, and whether each text as it is found now (``found_text``) still proves right.
+
+    The root is over ``doc_id, source, lang, n_chars, text``, by source.
+    """
+    recorded = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    manifest = build_manifest(documents, row_digest(*recorded, F.col("text")), "source", "doc_id",
+                              keep={"found": row_digest(*recorded, F.col("found_text"))})
+    return manifest.withColumn("folded_root", fold(F.col("found"), F.col("path"))).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
