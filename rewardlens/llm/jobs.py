@@ -20,6 +20,7 @@ from rewardlens.llm.merkle import build_manifest, fold, row_digest, siblings
 from rewardlens.llm.mixing import mix_sources
 from rewardlens.llm.near_duplicates import near_duplicate_classes
 from rewardlens.llm.periodic_runs import collapse_runs
+from rewardlens.llm.personal_data import find_personal_data
 from rewardlens.llm.perspectives import rotate_perspectives
 from rewardlens.llm.repeated_passages import remove_repeats
 from rewardlens.llm.resharding import number_slots, reshard, stored_size
@@ -116,3 +117,16 @@ def verified_documents(documents: DataFrame) -> DataFrame:
     return manifest.withColumn("folded_root", fold(F.col("found"), F.col("path"))).select(
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts of the strict forms, and all spans as ``kind:start:end``."""
+    found = find_personal_data(table(spark, tables_dir, "documents"))
+    strict = F.filter("spans", lambda span: span["strict"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    counts = [F.size(F.filter(strict, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

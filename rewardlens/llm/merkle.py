@@ -12,6 +12,8 @@ digests, joined as text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,17 +67,20 @@ def _levels(nodes: DataFrame, fanout: int) -> list[DataFrame]:
 
 
 def _below(nodes: DataFrame, above: DataFrame, fanout: int) -> DataFrame:
-    """Adds to ``nodes`` their ``path`` to the top and the columns that ``above`` carries for its trees."""
-    parents = above.withColumnRenamed("place", "parent").withColumnRenamed("run", "parent_run")
+    """Adds to ``nodes`` their ``path`` to the top and what else their parents ``above`` carry for the tree."""
+    parents = above.withColumnsRenamed({"place": "parent", "run": "parent_run"})
     step = F.when(F.col("parent_run").isNotNull(), F.array(F.struct(
         (F.col("place") % fanout).cast("int").alias("slot"), F.col("parent_run").alias("run")))).otherwise(F.array())
     return nodes.withColumn("parent", F.expr(f"place div {fanout}")).join(parents, ["tree", "parent"]).withColumn(
         "path", F.concat(step.cast(_PATH), "path")).drop("parent", "parent_run")
 
 
-def _with_paths(nodes: DataFrame, levels: list[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
-    above = tops.withColumn("place", F.lit(0).cast("long")).withColumn("run", F.lit(None).cast("array<string>"))
-    for level in reversed(levels):
+def _with_paths(nodes: DataFrame, levels: list[DataFrame], finish: Callable[[DataFrame], DataFrame], fanout: int) -> DataFrame:
+    """Adds ``path`` to ``nodes``; ``finish`` adds it to the topmost node of each tree."""
+    if not levels:
+        return finish(nodes)
+    above = finish(levels[-1].drop("digest"))
+    for level in reversed(levels[:-1]):
         above = _below(level.drop("digest"), above, fanout)
     return _below(nodes, above, fanout)
 
@@ -91,8 +96,7 @@ def build_manifest(rows: DataFrame, digest: Column, part: str, key: str, keep: d
     dataset of one node adds no run.  ``keep`` names further columns to return, such as the
     digest of another copy of the row.  An empty table gives an empty manifest.
     """
-    spark = rows.sparkSession
-    shared_root(spark)
+    shared_root(rows.sparkSession)
     tree = F.coalesce(F.concat(F.lit("="), F.col(part).cast("string")), F.lit("-"))
     kept = {f"keep_{name}": column.alias(f"keep_{name}") for name, column in (keep or {}).items()}
     leaves = _numbered(rows.select(tree.alias("tree"), F.col(key).alias("key"), digest.alias("digest"), *kept.values()),
@@ -102,10 +106,9 @@ def build_manifest(rows: DataFrame, digest: Column, part: str, key: str, keep: d
     tops = _numbered(tops, "subtree").checkpoint()
     upper = _levels(tops, fanout)
     root = (upper[-1] if upper else tops).select("digest").first()
-    peak = spark.range(1).select(F.lit("").alias("tree"), F.array().cast(_PATH).alias("path"))
-    subroots = _with_paths(tops, upper, peak, fanout).select(
+    subroots = _with_paths(tops, upper, lambda top: top.withColumn("path", F.array().cast(_PATH)), fanout).select(
         F.col("subtree").alias("tree"), F.col("digest").alias("subroot"), "path")
-    return _with_paths(leaves, levels, subroots, fanout).select(
+    return _with_paths(leaves, levels, lambda top: top.join(subroots, "tree"), fanout).select(
         F.col("key").alias(key), *[F.col(name).alias(name.removeprefix("keep_")) for name in kept],
         F.col("digest").alias("leaf"), "subroot", F.lit(root[0] if root else None).cast("string").alias("root"), "path")
 
