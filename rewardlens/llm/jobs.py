@@ -20,7 +20,7 @@ from rewardlens.llm.merkle import build_manifest, fold, row_digest, siblings
 from rewardlens.llm.mixing import mix_sources
 from rewardlens.llm.near_duplicates import near_duplicate_classes
 from rewardlens.llm.periodic_runs import collapse_runs
-from rewardlens.llm.personal_data import find_personal_data
+from rewardlens.llm.personal_data import STRICT, find_personal_data
 from rewardlens.llm.perspectives import rotate_perspectives
 from rewardlens.llm.repeated_passages import remove_repeats
 from rewardlens.llm.resharding import number_slots, reshard, stored_size
@@ -127,6 +127,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
-    counts = [F.size(F.filter(strict, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in ("email", "ip", "card", "phone")]
-    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    def count(kind):
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, STRICT), F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import random
 import re
 
 import pytest
 
+from rewardlens.llm import jobs
 from rewardlens.llm.personal_data import KINDS, estimate_reliability, find_personal_data
 
 PLAIN = {
@@ -81,3 +84,15 @@ def test_reliability_of_labelers():
         counts[votes] = counts.get(votes, 0) + 1
     common, found = estimate_reliability([("phone", votes, n) for votes, n in counts.items()], rounds=300)
     assert found == pytest.approx(right, abs=0.03) and common["phone"] == pytest.approx(0.3, abs=0.03)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_job_lists_strict_spans(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
+    found = {r.doc_id: r for r in jobs.personal_data_spans(spark, tables_dir).collect()}
+    for doc in spark.read.parquet(f"{tables_dir}/documents.parquet").collect():
+        spans, row = plain_spans(doc.text), found[doc.doc_id]
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(sum(k == kind for _, k, _ in spans) for kind in range(4))
+        listed = [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(",")) | {""}
