@@ -13,12 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rewardlens.context import new_database, new_work_dir, pin_utc
+from rewardlens.context import new_database, new_work_dir, pin_utc, shared_root
 from rewardlens.functions import numbers
 from rewardlens.functions.numbers import rounded_ratio
 from rewardlens.functions.times import (LOCAL_OFFSET_HOURS, instant, local_date, local_hour, utc_date, utc_text,
                                         wall_clock, week_start)
 from rewardlens.operators import insights, quality, reports
+from rewardlens.operators.forecast import forecast_weeks
 from rewardlens.operators.joins import broadcast_if_small
 from rewardlens.operators import merge
 from rewardlens.sources import tables
@@ -327,6 +328,15 @@ def weekly_reward_performance(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.weekly_reward_performance(tables.transactions(spark, tables_dir), tables.rewards(spark, tables_dir))
 
 
+def weekly_redemption_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's redemptions per reward name with a likely range, and the same for the last eight weeks."""
+    pin_utc(spark)
+    weekly = reports.weekly_redemptions_by_name(tables.transactions(spark, tables_dir), tables.rewards(spark, tables_dir))
+    shared_root(spark)
+    counts = weekly.withColumnRenamed("reward_redeemed_count", "n").checkpoint()
+    return forecast_weeks(counts, "reward_name")
+
+
 def _weekly_with_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
     weekly = reports.weekly_redemptions_by_name(tables.transactions(spark, tables_dir),
                                                 tables.rewards(spark, tables_dir))
