@@ -1,21 +1,18 @@
 """Reshard a document table to new capacities while moving as few bytes as possible.
 
-The old shards are the files the rows come from.  The largest of them continue as
-the new shards; the others are dissolved and form one pool.  A minimum-cost flow
-from old sizes to new capacities, in which a byte that stays costs nothing and a
-byte that moves costs one, says how much goes where.  Old shards are cut into
-blocks by a hash of the document, blocks are picked to match the flow, and only
-files that lose rows are rewritten; received rows are added as files of their own.
-
-The driver sees at most ``(shards + 1) * blocks`` sizes, however large the table is.
+The old shards are the files the rows come from.  Files are given whole to new shards as
+long as they fit.  A minimum-cost flow from what each shard then holds, and from the files
+left over, to the new capacities says how much moves where: a byte that stays costs nothing
+and a byte that moves costs one.  Files that lose rows are cut into blocks by a hash of the
+document, and blocks are picked to match the flow.  Only those files are rewritten.
+
+The driver sees one size for each file and at most ``(shards + 1) * blocks`` for the blocks.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,9 +61,9 @@ def min_cost_flow(supply: list[int], capacity: list[int], cost: list[list[int]])
     return sent
 
 
-def choose_blocks(sizes: dict[int, int], wanted: dict[int, int]) -> dict[int, int]:
+def choose_blocks(sizes: dict[tuple[str, int], int], wanted: dict[int, int]) -> dict[tuple[str, int], int]:
     """Give each block to a shard, largest block first to the shard that still wants the most."""
-    heap = [(-units, shard) for shard, units in wanted.items() if units > 0] or [(0, next(iter(wanted)))]
+    heap = [(-units, shard) for shard, units in wanted.items()]
     heapq.heapify(heap)
     chosen = {}
     for block in sorted(sizes, key=lambda b: (-sizes[b], b)):
@@ -76,81 +73,107 @@ def choose_blocks(sizes: dict[int, int], wanted: dict[int, int]) -> dict[int, in
     return chosen
 
 
+def stored_size(text: Column) -> Column:
+    """Bytes a document takes: its UTF-8 text and an eight-byte id."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
+
+
 @dataclass
 class ReshardPlan:
-    """Where the blocks of every old shard go; ``kept`` old shards stay as they are."""
+    """Old files that stay whole in a shard, and where the blocks of the others go."""
 
-    home: dict[str, int]
-    moves: list[tuple[str, int, int]] = field(default_factory=list)
     kept: dict[str, int] = field(default_factory=dict)
+    cut: dict[str, str] = field(default_factory=dict)
+    moves: list[tuple[str, int, int]] = field(default_factory=list)
     moved_bytes: int = 0
 
 
-def stored_size(text: Column) -> Column:
-    """Bytes a document takes: its UTF-8 text and an eight-byte id."""
-    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
-
+def place_files(sizes: dict[str, int], capacity: list[int]) -> tuple[dict[str, int], dict[str, int]]:
+    """Give whole files to shards, largest first to the shard with the most room.
 
-def _located(documents: DataFrame, home: dict[str, int], blocks: int) -> DataFrame:
-    file = F.col("reshard_file")
-    return documents.withColumn("reshard_file", F.input_file_name()).withColumn(
-        "reshard_old", F.when(file.isin(list(home)), file).otherwise(POOL)).withColumn(
-        "reshard_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+    Returns the shard of each file that fits, and of each file too large for any shard that
+    has a shard to itself; the remaining files find no room as a whole.
+    """
+    room = [(-units, shard) for shard, units in enumerate(capacity)]
+    heapq.heapify(room)
+    whole, larger = {}, {}
+    for file in sorted(sizes, key=lambda f: (-sizes[f], f)):
+        free, shard = room[0]
+        if file and sizes[file] <= -free:
+            whole[file] = shard
+            heapq.heapreplace(room, (free + sizes[file], shard))
+        elif file and -free == capacity[shard]:
+            larger[file] = shard
+            heapq.heapreplace(room, (0, shard))
+    return whole, larger
+
+
+def _blocks(documents: DataFrame, cut: dict[str, str], blocks: int) -> DataFrame:
+    """``row`` (all columns), ``old`` and ``block`` of the documents in files that are cut."""
+    names = documents.sparkSession.createDataFrame(list(cut.items()), "file string, old string")
+    rows = documents.select(F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("row"), F.input_file_name().alias("file"))
+    # The driver lists the table's files anyway, so their names fit into every task.
+    return rows.join(F.broadcast(names), "file").select(
+        "row", "old", F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(blocks)).cast("int").alias("block"))
 
 
 def plan_reshard(documents: DataFrame, shards: int, blocks: int = 2048) -> ReshardPlan:
     """Solve the transfers that make ``shards`` shards of nearly equal bytes out of the table's files."""
     files = documents.select(F.input_file_name().alias("file"), stored_size(F.col("text")).alias("size"))
-    largest = files.groupBy("file").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "file").limit(shards)
-    home = {row["file"]: shard for shard, row in enumerate(largest.collect())}
-    sizes: dict[str, dict[int, int]] = defaultdict(dict)
-    located = _located(documents.select("doc_id", "text"), home, blocks)
-    for row in located.groupBy("reshard_old", "reshard_block").agg(F.sum(stored_size(F.col("text"))).alias("size")).collect():
-        sizes[row["reshard_old"]][row["reshard_block"]] = row["size"]
-
-    old = sorted(sizes)
-    supply = [sum(sizes[name].values()) for name in old]
-    total = sum(supply)
+    sizes = {row["file"]: row["size"] for row in files.groupBy("file").agg(F.sum("size").alias("size")).collect()}
+    total = sum(sizes.values())
     capacity = [total * (k + 1) // shards - total * k // shards for k in range(shards)]
-    cost = [[0 if home.get(name) == shard else 1 for shard in range(shards)] for name in old]
-    flow = min_cost_flow(supply, capacity, cost)
-    plan = ReshardPlan(home)
-    for name, row in zip(old, flow):
-        targets = {shard: units for shard, units in enumerate(row) if units}
-        if set(targets) == {home.get(name)}:
-            plan.kept[name] = home[name]
-            continue
-        for block, shard in choose_blocks(sizes[name], targets).items():
-            plan.moves.append((name, block, shard))
-            plan.moved_bytes += sizes[name][block] * (home.get(name) != shard)
+    whole, larger = place_files(sizes, capacity)
+    plan = ReshardPlan(kept=whole, cut={file: file if file in larger else POOL for file in sizes if file not in whole})
+    if not plan.cut:
+        return plan
+
+    # What a shard holds already may stay for nothing; every other byte costs one to move.
+    supply = [sum(sizes[f] for f, s in [*whole.items(), *larger.items()] if s == shard) for shard in range(shards)]
+    supply.append(total - sum(supply))
+    flow = min_cost_flow(supply, capacity, [[int(old != new) for new in range(shards)] for old in range(shards + 1)])
+    parts = {(row["old"], row["block"]): row["size"] for row in _blocks(documents.select("doc_id", "text"), plan.cut, blocks).groupBy(
+        "old", "block").agg(F.sum(stored_size(F.col("row.text"))).alias("size")).collect()}
+    wanted = dict(enumerate(capacity))
+    for file, shard in whole.items():
+        wanted[shard] -= sizes[file]
+    for file, shard in larger.items():
+        # The blocks that the flow leaves in place; the others join the pool.
+        for block in sorted((b for b in parts if b[0] == file), key=lambda b: -parts[b]):
+            if parts[block] <= min(flow[shard][shard], wanted[shard]):
+                wanted[shard] -= parts[block]
+                plan.moves.append((*block, shard))
+                del parts[block]
+    for block, shard in choose_blocks(parts, wanted).items():
+        plan.moves.append((*block, shard))
+        plan.moved_bytes += parts[block]
     return plan
 
 
-def reshard(documents: DataFrame, shards: int, folder: str, blocks: int = 2048) -> DataFrame:
+def reshard(documents: DataFrame, shards: int, folder: str, blocks: int = 2048, task_bytes: int = 128 << 20) -> DataFrame:
     """Rewrite what has to move under ``folder`` and return the resharded table.
 
-    The result has the input's columns and ``shard`` (0 to ``shards - 1``, in place of
-    any column of that name).  Files that keep all their rows are read where they are.
-    ``folder`` must not exist yet.  A null text counts eight bytes.  Repeated rows stay
-    together in one block.  Rows that come from no file, such as those of a computed
-    table, count as one old shard.  An empty table gives an empty result.
+    The result has exactly the rows and columns of ``documents`` and ``shard`` (0 to
+    ``shards - 1``, in place of any column of that name).  Rows of files that stay whole are
+    read through ``documents`` itself, so its filters and computed columns hold for them too;
+    these must give the same rows each time.  ``folder`` must not exist yet.  A null text
+    counts eight bytes.  Repeated rows of a file stay together.  Rows that come from no file,
+    such as those behind a shuffle, are all rewritten.  An empty table gives an empty result.
     """
     spark = documents.sparkSession
-    documents = documents.drop("shard", "reshard_file", "reshard_old", "reshard_block")
+    documents = documents.drop("shard")
     plan = plan_reshard(documents, shards, blocks)
-    moves = spark.createDataFrame(plan.moves, "reshard_old string, reshard_block int, shard int")
     # At most (shards + 1) * blocks short rows, whatever the size of the table.
-    moved = _located(documents, plan.home, blocks).join(F.broadcast(moves), ["reshard_old", "reshard_block"]).select(
-        *documents.columns, "shard", F.col("reshard_block").alias("reshard_part"))
-    # Several tasks share a shard, so that no task has to write a whole one.
-    tasks = F.pmod(F.col("reshard_part"), F.lit(8))
-    moved.repartition("shard", tasks).drop("reshard_part").write.partitionBy("shard").parquet(folder)
-    schema = documents.withColumn("shard", F.lit(0)).schema
-    result = spark.read.schema(schema).parquet(folder)
-    for file, shard in plan.kept.items():
-        if file:
-            same = spark.read.schema(documents.schema).parquet(unquote(file))
-            result = result.unionByName(same.withColumn("shard", F.lit(shard)))
+    moves = spark.createDataFrame(plan.moves, "old string, block int, shard int")
+    moved = _blocks(documents, plan.cut, blocks).join(F.broadcast(moves), ["old", "block"])
+    # A shard is written by as many tasks as its size calls for.
+    tasks = -(-max(plan.moved_bytes, 1) // (shards * task_bytes))
+    moved.repartition("shard", F.pmod("block", F.lit(tasks))).select("row.*", "shard").write.partitionBy("shard").parquet(folder)
+    result = spark.read.schema(documents.withColumn("shard", F.lit(0)).schema).parquet(folder)
+    if plan.kept:
+        homes = spark.createDataFrame(list(plan.kept.items()), "file string, shard int")
+        rows = documents.select(F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("row"), F.input_file_name().alias("file"))
+        result = result.unionByName(rows.join(F.broadcast(homes), "file").select("row.*", "shard"))
     return result
 
 
