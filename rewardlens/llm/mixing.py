@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rewardlens.operators.joins import broadcast_if_small
+
 #: Means above this are drawn as a sum of several draws, so that exp(-mean) stays far from zero.
 MAX_MEAN = 16.0
 
@@ -54,28 +56,28 @@ def mix_sources(documents: DataFrame, power: float = 0.5, epochs: float = 1.0,
                 weights: dict[str, float] | None = None, seed: int = 17) -> DataFrame:
     """Repeat documents so that sources reach their target shares, in an order shuffled over all files.
 
-    Returns the input's columns, ``copy`` (1 upward) and ``shuffle_key``; rows are
-    dealt over the files by hash and sorted by ``shuffle_key`` within each.  Documents
-    drawn zero times are absent, as the method demands.  A null source counts as one
-    source, weighted under the name ``''``.  The draw depends on ``doc_id`` and the text,
-    so repeated rows are drawn alike.  Sources missing from given ``weights`` get none.
+    Returns the input's columns, ``mix_copy`` (1 upward) and ``mix_key``, in place of any
+    columns of these two names; rows are dealt over the files by hash and sorted by
+    ``mix_key`` within each.  Documents drawn zero times are absent, as the method demands.
+    A null source counts as one source, weighted under the name ``''``.  The draw depends on
+    ``doc_id`` and the text, so repeated rows are drawn alike.  Sources missing from given
+    ``weights`` get none.
     """
-    base = documents.drop("copy", "shuffle_key", "mix_source")
-    rates = source_rates(base, power, epochs, weights)
-    identity = [F.col("doc_id"), F.col("text"), F.lit(seed)]
+    base = documents.drop("mix_copy", "mix_key")
+    # One short row for each source: the documents need no shuffle to find their rate.
+    rates = broadcast_if_small(source_rates(base, power, epochs, weights))
     # Chunks of a large mean are drawn and exploded one by one.
     chunks = F.greatest(F.ceil(F.col("rate") / MAX_MEAN), F.lit(1)).cast("int")
-    bits = F.shiftrightunsigned(F.xxhash64("mix_identity", "mix_chunk"), 11)
+    bits = F.shiftrightunsigned(F.xxhash64("identity", "chunk"), 11)
     drawn = (
-        base.withColumn("mix_source", F.coalesce("source", F.lit(""))).join(rates, "mix_source")
-        .withColumn("mix_chunks", chunks).withColumn("mix_identity", F.xxhash64(*identity))
-        .withColumn("mix_chunk", F.explode(F.sequence(F.lit(1), F.col("mix_chunks"))))
-        .withColumn("mix_count", poisson_count(F.col("rate") / F.col("mix_chunks"), bits * F.lit(2.0 ** -53)))
-        .filter("mix_count > 0")
-        .withColumn("mix_repeat", F.explode(F.sequence(F.lit(1), F.col("mix_count")))))
+        base.select(F.struct(*[F.col(f"`{name}`") for name in base.columns]).alias("row"),
+                    F.coalesce("source", F.lit("")).alias("mix_source"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("identity"))
+        .join(rates, "mix_source").withColumn("chunks", chunks)
+        .withColumn("chunk", F.explode(F.sequence(F.lit(1), F.col("chunks"))))
+        .withColumn("copies", poisson_count(F.col("rate") / F.col("chunks"), bits * F.lit(2.0 ** -53)))
+        .filter("copies > 0").withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("copies")))))
     # A chunk's copies are numbered after those that the chunks before it could hold.
-    copy = (F.col("mix_chunk") - 1).cast("long") * 1000 + F.col("mix_repeat")
+    copy = (F.col("chunk") - 1).cast("long") * 1000 + F.col("repeat")
     return (
-        drawn.withColumn("copy", copy).withColumn("shuffle_key", F.xxhash64("mix_identity", "copy", F.lit(seed + 1)))
-        .select(*base.columns, "copy", "shuffle_key")
-        .repartition(F.xxhash64("shuffle_key")).sortWithinPartitions("shuffle_key"))
+        drawn.withColumn("mix_copy", copy).select("row.*", "mix_copy", F.xxhash64("identity", "mix_copy", F.lit(seed + 1)).alias("mix_key"))
+        .repartition(F.xxhash64("mix_key")).sortWithinPartitions("mix_key"))
