@@ -70,33 +70,31 @@ class LanguageModel:
         return scaled / scaled.sum(axis=1, keepdims=True)
 
 
-def fit_language(texts: list[bytes], labels: list[str], dimensions: int = 12, epochs: int = 4, batch: int = 32,
-                 rate: float = 0.5, example_bytes: int = 200, seed: int = 7) -> LanguageModel:
-    """Train on passages of the texts; a fifth of the texts calibrates the result.
+def fit_language(passages: list[list[bytes]], labels: list[str], dimensions: int = 12, batch: int = 32,
+                 rate: float = 0.5, seed: int = 7) -> LanguageModel:
+    """Train on passages of texts, one of every text in each epoch.
 
-    Whole texts are cut into passages of ``example_bytes``, so that the model also
-    learns how short texts look; each epoch draws one passage of every text.
+    Passages are cut short at random, so that the model also learns how short texts look.
     """
     random = np.random.default_rng(seed)
     languages = sorted(set(labels))
     target = np.searchsorted(languages, labels)
-    order = random.permutation(len(texts))
-    tune, train = order[:len(texts) // 5], order[len(texts) // 5:]
+    train = np.arange(len(passages))
     vectors = random.normal(0, 0.1, (1 << BUCKET_BITS, dimensions))
     softmax, offset = np.zeros((dimensions, len(languages))), np.zeros(len(languages))
 
-    def passage(text: bytes) -> np.ndarray:
-        at = int(random.integers(0, max(1, len(text) - example_bytes + 1)))
-        data = np.frombuffer(text, np.uint8)[at:at + int(random.integers(12, example_bytes))]
+    def pieces(passage: bytes) -> np.ndarray:
+        data = np.frombuffer(passage, np.uint8)[:int(random.integers(12, max(13, len(passage) + 1)))]
         found = [piece_buckets(data, size) for size in PIECES if len(data) >= size]
         return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
+    epochs = max(map(len, passages), default=0)
     steps = epochs * -(-len(train) // batch)
     done = 0
-    for _ in range(epochs):
+    for epoch in range(epochs):
         random.shuffle(train)
         for low in range(0, len(train), batch):
-            chosen = [(passage(texts[i]), target[i]) for i in train[low:low + batch]]
+            chosen = [(pieces(passages[i][epoch]), target[i]) for i in train[low:low + batch]]
             chosen = [x for x in chosen if len(x[0])]
             pace = rate * (1 - done / steps)
             done += 1
@@ -114,17 +112,20 @@ def fit_language(texts: list[bytes], labels: list[str], dimensions: int = 12, ep
             softmax -= pace * means.T @ error / 4
             offset -= pace * error.mean(axis=0) / 4
             np.subtract.at(vectors, buckets, np.repeat(pace * back / sizes[:, None] * 20, sizes, axis=0))
-    model = LanguageModel(languages, np.ascontiguousarray((vectors @ softmax).T.astype(np.float32)), offset)
-    return calibrate(model, [texts[i] for i in tune], target[tune])
+    return LanguageModel(languages, np.ascontiguousarray((vectors @ softmax).T.astype(np.float32)), offset)
 
 
-def calibrate(model: LanguageModel, texts: list[bytes], target: np.ndarray, precision: float = 0.99) -> LanguageModel:
-    """Set the temperature of least log loss, and the lowest threshold whose accepted texts reach ``precision``."""
-    if not texts:
+def calibrate(model: LanguageModel, odds: np.ndarray, labels: list[str], precision: float = 0.99) -> LanguageModel:
+    """Set the temperature of least log loss, and the lowest threshold whose accepted texts reach ``precision``.
+
+    ``odds`` are those of whole texts that the training did not see; other languages than the
+    model's are left out.
+    """
+    known = np.isin(labels, model.languages)
+    odds, target = odds[known], np.searchsorted(model.languages, np.array(labels, object)[known])
+    if not len(target):
         return model
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in texts])])
-    odds = model.odds(np.frombuffer(b"".join(texts), np.uint8), offsets)
-    rows = np.arange(len(texts))
+    rows = np.arange(len(target))
 
     def at(temperature: float) -> LanguageModel:
         return LanguageModel(model.languages, model.parts, model.offset, temperature)
@@ -141,16 +142,41 @@ def calibrate(model: LanguageModel, texts: list[bytes], target: np.ndarray, prec
     return LanguageModel(model.languages, model.parts, model.offset, best.temperature, threshold)
 
 
-def train_language_model(labelled: DataFrame, max_documents: int = 6000, max_bytes: int = 4000) -> LanguageModel:
-    """Fit on ``(doc_id, text, lang)``: at most ``max_documents`` rows, chosen by a hash of the id,
-    and of each the first ``max_bytes`` bytes.  Rows without a text or language are left out."""
-    labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
+def _whole_text_odds(labelled: DataFrame, model: LanguageModel) -> pa.Table:
+    """``lang`` and the model's log-odds for every whole text."""
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end, data, offsets in blocks(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(start, end - start), pa.array(list(model.odds(data, offsets)), pa.list_(pa.float64()))],
+                    ["lang", "odds"])
+
+    return labelled.select("lang", "text").mapInArrow(scored, "lang string, odds array<double>").toArrow()
+
+
+def train_language_model(labelled: DataFrame, max_documents: int = 6000, epochs: int = 4,
+                         example_bytes: int = 200) -> LanguageModel:
+    """Fit on ``(doc_id, text, lang)``: at most ``max_documents`` rows, chosen by a hash of the id.
+
+    Four fifths of them train the model, each with ``epochs`` passages of ``example_bytes``
+    from anywhere in its text.  The others calibrate it by the scores of their whole texts.
+    Rows without a text or language are left out.
+    """
+    labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select(
-        F.substring(F.col("text").cast("binary"), 1, max_bytes).alias("text"), "lang").toArrow()
-    if sample.num_rows == 0:
+    sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
+    tune = F.pmod(F.xxhash64("doc_id", F.lit("tune")), F.lit(5)) == 0
+    room = F.greatest(F.octet_length("text") - example_bytes + 1, F.lit(1))
+    passages = F.array(*[F.substring(
+        F.col("text").cast("binary"), (F.pmod(F.xxhash64("doc_id", F.lit(epoch)), room) + 1).cast("int"), F.lit(example_bytes))
+        for epoch in range(epochs)])
+    train = sample.filter(~tune).select(passages.alias("passages"), "lang").toArrow()
+    if train.num_rows == 0:
         return LanguageModel([], np.zeros((0, 1 << BUCKET_BITS), np.float32), np.zeros(0))
-    return fit_language(sample["text"].to_pylist(), sample["lang"].to_pylist())
+    model = fit_language(train["passages"].to_pylist(), train["lang"].to_pylist())
+    scored = _whole_text_odds(sample.filter(tune), model)
+    return calibrate(model, np.array(scored["odds"].to_pylist()).reshape(-1, len(model.languages)), scored["lang"].to_pylist())
 
 
 def has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
