@@ -22,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardlens.llm.arrow_text import BLOCK_BYTES, LOWER, blocks, mix, span_hashes, word_spans
+from rewardlens.llm.arrow_text import BLOCK_BYTES, LOWER, blocks, mix, shingle_hashes, span_hashes, word_spans
 
 #: Lower-cases A to Z and turns ASCII punctuation into spaces.
 _PLAIN = LOWER.copy()
 _PLAIN[[c for c in range(33, 128) if not chr(c).isalnum()]] = 32
+#: Edited copies made for each item length to measure how many are found.
+TRIAL_COPIES = 200
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
@@ -68,6 +70,9 @@ class Walks:
         odd = random.integers(1, 1 << 63, (count, 512), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         return cls(odd, random.random((count, 3)))
 
+    def first(self, count: int) -> Walks:
+        return Walks(self.steps[:count], self.places[:count])
+
     def keys(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
         """Hashes of windows of ``length`` words, a row for each walk; beyond ``ends`` a walk reads zeros."""
         last = np.minimum(starts + length, ends)
@@ -87,38 +92,47 @@ class ItemIndex:
     """Benchmark items by length, with their neighbouring pairs and walk hashes."""
 
     def __init__(self, ids: list, texts: list[str], max_edits: float, min_words: int, recall: float,
-                 max_repetitions: int = 256, seed: int = 5):
+                 exact_words: int = 4, seed: int = 5):
         random = np.random.default_rng(seed)
         self.max_edits, self.items = max_edits, {}
         by_length: dict[int, list] = {}
+        short: dict[int, list] = {}
         for item, text in zip(ids, texts):
             data = _PLAIN[np.frombuffer((text or "").encode(), np.uint8)]
             starts, ends, _ = word_spans(data, np.array([0, len(data)]))
             if len(starts) >= min_words:
                 by_length.setdefault(len(starts), []).append((item, span_hashes(data, starts, ends)))
+            elif len(starts) >= exact_words:
+                short.setdefault(len(starts), []).append((int(shingle_hashes(span_hashes(data, starts, ends), len(starts))[0]), item))
+        self.short = {length: sorted(found, key=lambda x: x[0]) for length, found in short.items()}
         for length, found in sorted(by_length.items()):
             self.items[length] = ([x[0] for x in found], np.array([x[1] for x in found]))
         self.least = {length: min(_turns(_pairs(row)).sum() for row in rows) - 3 * int(max_edits * length)
                       for length, (_, rows) in self.items.items()}
         words = [row for _, rows in self.items.values() for row in rows]
         self.pairs = np.unique(np.concatenate([_pairs(row) for row in words])) if words else np.zeros(0, np.uint64)
-        # Repeat until enough copies with the most edits allowed are found by at least one walk.
-        copies = {length: self._copies(rows, 1 + 400 // len(words), random) for length, (_, rows) in self.items.items()}
+        # Repeat for each length until enough copies with the most edits allowed are found by at least one walk.
+        copies = {length: self._copies(rows, -(-TRIAL_COPIES // len(rows)), random) for length, (_, rows) in self.items.items()}
         missed = {length: np.ones(len(spans), bool) for length, (_, spans, _) in copies.items()}
-        walks = []
-        while words and np.concatenate([*missed.values()]).mean() > 1 - recall and len(walks) < max_repetitions:
+        self.repeats, walks = {}, []
+        while copies:
             walk = Walks.random(1, random)
-            for length, (text, spans, origin) in copies.items():
+            walks.append(walk)
+            for length, (text, spans, origin) in list(copies.items()):
                 rows = self.items[length][1]
                 starts = np.arange(len(rows)) * length
                 own = walk.keys(rows.ravel(), starts, starts + length, length)[0][origin]
                 missed[length] &= own != walk.keys(text, spans[:, 0], spans[:, 1], length)[0]
-            walks.append(walk)
+                if missed[length].mean() <= 1 - recall:
+                    self.repeats[length] = len(walks)
+                    del copies[length]
         self.walks = Walks(np.concatenate([w.steps for w in walks]), np.concatenate([w.places for w in walks])) if walks else None
         self.keys = {}
         for length, (_, rows) in self.items.items():
             starts = np.arange(len(rows)) * length
-            self.keys[length] = self.walks.keys(rows.ravel(), starts, starts + length, length)
+            keys = self.walks.first(self.repeats[length]).keys(rows.ravel(), starts, starts + length, length)
+            order = np.argsort(keys, axis=1, kind="stable")
+            self.keys[length] = np.take_along_axis(keys, order, axis=1), order
 
     def _copies(self, rows: np.ndarray, each: int, random: np.random.Generator) -> tuple:
         """Copies of the rows with the most edits allowed: their words, spans and the rows they come from."""
@@ -137,9 +151,10 @@ class ItemIndex:
         """Matches in a block: document index, item, first word, end word, edits, item length."""
         plain = _PLAIN[data]
         starts, ends, first = word_spans(plain, offsets)
-        if len(starts) < 2 or not len(self.pairs):
-            return []
         words = span_hashes(plain, starts, ends)
+        exact = self._exact(words, first)
+        if len(starts) < 2 or not len(self.pairs):
+            return exact
         pairs = _pairs(words)
         known = np.zeros(len(words) + 1, np.int32)
         known[1:-1] = _turns(pairs)
@@ -148,7 +163,7 @@ class ItemIndex:
         joints = first[1:-1]
         known[joints[(joints > 0) & (joints < len(words))]] = 0  # pairs across documents
         known = np.cumsum(known)
-        found = []
+        found = exact
         for length, (names, rows) in self.items.items():
             edits = int(self.max_edits * length)
             last = np.minimum(np.arange(len(words)) + length - 1, len(words) - 1)
@@ -157,13 +172,29 @@ class ItemIndex:
                 found += self._verified(words, first, open_, length, edits, names, rows)
         return found
 
+    def _exact(self, words: np.ndarray, first: np.ndarray) -> list[tuple]:
+        """Matches of the short items, which must be there word for word."""
+        found = []
+        for length, items in self.short.items():
+            if len(words) < length:
+                continue
+            keys = np.array([key for key, _ in items], np.uint64)
+            windows = shingle_hashes(words, length)
+            for place in np.flatnonzero(np.isin(windows, keys)).tolist():
+                document = int(np.searchsorted(first, place, "right")) - 1
+                if place + length <= first[document + 1]:
+                    at = place - int(first[document])
+                    low, high = np.searchsorted(keys, windows[place], "left"), np.searchsorted(keys, windows[place], "right")
+                    found += [(document, item, at, at + length, 0, length) for _, item in items[low:high]]
+        return found
+
     def _verified(self, words, first, open_, length, edits, names, rows) -> list[tuple]:
         document = np.searchsorted(first, open_, "right") - 1
         end = first[document + 1]
         hits = []
-        for own, items in zip(self.walks.keys(words, open_, end, length), self.keys[length]):
-            for item, key in enumerate(items):
-                hits += [(row, item) for row in np.flatnonzero(own == key)]
+        for own, keys, order in zip(self.walks.first(self.repeats[length]).keys(words, open_, end, length), *self.keys[length]):
+            low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
+            hits += [(row, order[k]) for row in np.flatnonzero(high > low) for k in range(low[row], high[row])]
         if not hits:
             return []
         hits = np.unique(np.array(hits), axis=0)
@@ -195,8 +226,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, max_edits: fl
     Returns ``doc_id, item_id, start_word, end_word, edits, similarity``, one row per
     passage.  Words are compared in lower case and without punctuation; a passage may
     differ from its item in up to ``max_edits`` of the item's words.  Items shorter than
-    ``min_words`` words, or without text, prove nothing and are left out.  At least
-    ``recall`` of the copies with the most edits allowed are found, and all exact copies.
+    ``min_words`` words must be there word for word; those under four words, or without text,
+    prove nothing and are left out.  Of the copies with the most edits allowed at least
+    ``recall`` are found, for items of every length, and all exact copies.
 
     The items are sent to the tasks in blocks of at most about ``block_bytes``; the
     documents are read once for each block.  Null and empty texts match nothing,

@@ -19,12 +19,12 @@ from rewardlens.llm.arrow_text import blocks
 from rewardlens.llm.common_prefixes import repeated_starts
 from rewardlens.llm.components import connected_components
 from rewardlens.llm.context_tree import ContextTree, byte_runs, symbol_stream
-from rewardlens.llm.decontamination import find_contamination
+from rewardlens.llm.decontamination import ItemIndex, find_contamination
 from rewardlens.llm.divergence import judge_quality
 from rewardlens.llm.language_model import score_texts
 from rewardlens.llm.near_duplicates import near_duplicate_classes
 from rewardlens.llm.repeated_passages import remove_repeats
-from rewardlens.llm.resharding import min_cost_flow, number_slots, reshard, stored_size
+from rewardlens.llm.resharding import min_cost_flow, number_slots, plan_reshard, reshard, stored_size
 from rewardlens.llm.shingle_profiles import ROWS, bands_for
 
 SPACE = "\x20\x09-\x0D"
@@ -165,3 +165,75 @@ def test_reshard_keeps_every_row_and_whole_files(spark, awkward):
     assert sizes.max() - sizes.min() <= rows["size"].max()
     for _, part in number_slots(first.select("doc_id", "shard")).toPandas().groupby("shard"):
         assert sorted(part["slot"]) == list(range(len(part)))
+
+
+def test_reshard_returns_the_rows_it_was_given(spark, tmp_path):
+    """Filtered, changed and partitioned tables over 51 files of about one size."""
+    rows = spark.range(5100).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), F.lit(40)).alias("text"),
+                                    (F.col("id") % 3).cast("string").alias("lang"))
+    rows.repartitionByRange(51, "doc_id").write.parquet(f"{tmp_path}/files")
+    files = spark.read.parquet(f"{tmp_path}/files")
+    plan = plan_reshard(files, 24)
+    assert 0 < plan.moved_bytes < 0.15 * 5100 * 128 and len(plan.kept) == 48
+    rows.write.partitionBy("lang").parquet(f"{tmp_path}/parts")
+    parts = spark.read.parquet(f"{tmp_path}/parts")
+    for number, table in enumerate([files, files.filter("doc_id % 5 > 1"), files.withColumn("text", F.upper("text")), parts,
+                                    files.repartition(7), files.limit(1), files.limit(0)]):
+        found = reshard(table, 24, f"{tmp_path}/new-{number}")
+        assert found.drop("shard").exceptAll(table).isEmpty() and table.exceptAll(found.drop("shard")).isEmpty()
+        if number < 5:
+            counts = [row["count"] for row in found.groupBy("shard").count().collect()]
+            assert len(counts) == 24 and max(counts) - min(counts) <= 1
+
+
+def test_few_large_files_keep_what_fits(spark, tmp_path):
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("x" * 92).alias("text"))
+    rows.repartitionByRange(2, "doc_id").write.parquet(f"{tmp_path}/files")
+    plan = plan_reshard(spark.read.parquet(f"{tmp_path}/files"), 8)
+    assert plan.moved_bytes == pytest.approx(6 / 8 * 4000 * 100, rel=0.02)
+
+
+def test_short_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "what is the capital town?"), (2, "What is the capital town"), (3, "two words")], "item_id long, text string")
+    rows = [(1, "So: what is the capital, town of"), (2, "what is the"), (3, "capital town"), (4, "what is the capital city"), (5, "two words")]
+    found = find_contamination(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.end_word, r.edits) for r in found) == [(1, 1, 1, 6, 0), (1, 2, 1, 6, 0)]
+
+
+def test_edited_copies_of_items_of_every_length():
+    random = np.random.default_rng(3)
+    lengths = [20] * 100 + [100, 200, 400]
+    texts = [" ".join(f"w{random.integers(1 << 40)}" for _ in range(n)) for n in lengths]
+    index = ItemIndex(list(range(len(texts))), texts, 0.2, 8, 0.95)
+    for item, tries in ((0, 60), (100, 60), (101, 60), (102, 60)):
+        caught = 0
+        for _ in range(tries):
+            words = texts[item].split()
+            for at in random.choice(len(words), len(words) // 5, replace=False):
+                words[at] = f"new{random.integers(1 << 40)}"
+            data = np.frombuffer(" ".join(["before it", *words, "after it"]).encode(), np.uint8)
+            caught += any(match[1] == item for match in index.find(data, np.array([0, len(data)])))
+        assert caught >= 0.88 * tries  # 0.95 less what chance may take
+
+
+def test_stages_of_the_corpus(spark, tmp_path):
+    """Made-up documents: each stage drops what it should and leaves the others alone."""
+    def prose(seed):
+        draw = np.random.default_rng(seed)
+        return " ".join(draw.choice("the of and to in is that it was for on are with as his they at be this from stone river light".split(), 80))
+
+    item = " ".join(f"question{k}" for k in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = {1: prose(1), 2: prose(1), 3: prose(3), 4: f"{prose(4)} {item}", 5: "too short"}
+    docs = spark.createDataFrame([(k, t, "en", "s") for k, t in texts.items()], "doc_id long, text string, lang string, source string")
+
+    def left(stage, rows):
+        found = stage(spark, rows, str(tmp_path))
+        assert found.columns[:4] == docs.columns
+        return sorted(r.doc_id for r in found.collect())
+
+    assert 5 not in left(corpus_pipeline.quality_rules, docs)
+    assert left(corpus_pipeline.near_duplicates, docs) == [1, 3, 4, 5]
+    assert left(corpus_pipeline.decontamination, docs) == [1, 2, 3, 5]
+    assert set(left(corpus_pipeline.source_mixture, docs)) <= set(texts)
+    assert left(corpus_pipeline.sharding, docs) == sorted(texts)

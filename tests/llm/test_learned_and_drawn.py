@@ -51,7 +51,7 @@ def test_mixture_reaches_weights(spark):
     mixed = mix_sources(rows, epochs=20.0, weights={"big": 1.0, "small": 1.0})
     counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert all(abs(n - 30_000) < 900 for n in counts.values())
-    assert mixed.select("doc_id", "copy").distinct().count() == sum(counts.values())
+    assert mixed.select("doc_id", "mix_copy").distinct().count() == sum(counts.values())
 
 
 def test_perspectives(spark):
@@ -106,3 +106,22 @@ def test_repeated_rows_and_missing_ids(awkward, name):
 @pytest.mark.parametrize("name", sorted(OPERATORS))
 def test_empty_table(no_documents, name):
     assert OPERATORS[name](no_documents).count() == 0
+
+
+def test_mixture_keeps_columns_that_share_its_names(spark):
+    names = ["rate", "copy", "copies", "chunk", "row", "identity", "mix_source", "repeat"]
+    rows = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit("s").alias("source"),
+                                   *[F.col("id").cast("string").alias(name) for name in names])
+    mixed = mix_sources(rows, epochs=2.0)
+    assert mixed.columns == [*rows.columns, "mix_copy", "mix_key"]
+    found = mixed.collect()
+    assert found and all(row[name] == str(row.doc_id) for row in found for name in names)
+
+
+def test_language_learns_from_whole_texts(spark):
+    """Made-up texts that start alike for 6,000 bytes."""
+    tails = {"aa": "bako milu tera ", "bb": "xyzz qwrt vvpl "}
+    rows = [(k, "0123 4567 " * 600 + tails[lang] * 1200, lang) for k in range(120) for lang in [list(tails)[k % 2]]]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = predict_language(frame, train_language_model(frame)).collect()
+    assert all(r.lang_pred == rows[r.doc_id][2] for r in found)
