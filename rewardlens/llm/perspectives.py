@@ -17,6 +17,11 @@ OPEN, CLOSE = "<|", "|>"
 END = "<|end|>\n"
 
 
+def _plain(text: Column) -> Column:
+    """Text that cannot pass for a mark: a space parts the characters that open one."""
+    return F.replace(text, F.lit(OPEN), F.lit(" ".join(OPEN)))
+
+
 def _rendered(turns: Column, speaker: Column) -> Column:
     """Text of the turns seen by ``speaker``, and the character spans of that speaker's own words."""
 
@@ -78,14 +83,14 @@ def rotate_perspectives(conversations: DataFrame, turns_per_part: int = 256) ->
     dialogue.  Each part begins with the system turns that open the conversation;
     ``n_turns`` counts only the part's own.  Exactly repeated rows count once.  Turns that share
     a number are ordered by speaker and text, unnumbered ones come first.  A null
-    speaker is ``unknown``, a null text is empty, and rows without ``conv_id`` form a
+    speaker is ``unknown``, a null text is empty, ``<|`` in a text becomes ``< |``, and rows without ``conv_id`` form a
     conversation of their own.  Other columns are ignored.
     """
     shared_root(conversations.sparkSession)
     turn = F.col("turn").cast("long")
     turns = conversations.select(
         "conv_id", F.floor(F.coalesce(turn, F.lit(0)) / turns_per_part).alias("part"), turn.alias("turn"),
-        F.coalesce("role", F.lit(UNKNOWN)).alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
+        _plain(F.coalesce("role", F.lit(UNKNOWN))).alias("speaker"), _plain(F.coalesce("text", F.lit(""))).alias("text"))
     rows = turns.select("conv_id", "part", F.struct("turn", "speaker", "text").alias("own"))
     parts = _with_other_parts(rows, turns).groupBy("conv_id", "part").agg(
         F.array_sort(F.collect_set("own")).alias("turns"), F.array_sort(F.collect_list("opening")).alias("opening"),
