@@ -51,7 +51,7 @@ def foreign_key_violations(child: DataFrame, fk: str, parent: DataFrame, pk: str
 
 
 def audit_tables(campaigns: DataFrame, rewards: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Eight checks over the three keyed tables, one row each with its violation count."""
+    """Nine checks over the three keyed tables, one row each with its violation count."""
     def tag(df: DataFrame, table: str, check: str, column: str) -> DataFrame:
         return df.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
                          F.lit(column).alias("column_name"), "violations")

@@ -20,6 +20,9 @@ from rewardlens.operators.sessions import clean_requests, request_sessions, rout
 from rewardlens.operators.sessions import session_bounds as session_bounds_table
 from rewardlens.sources import tables
 
+#: Campaigns and rewards of one session that are paired in one piece of work.
+PAIR_BLOCK = 256
+
 # Shared SQL steps: known users, whole-second UTC times, route ids, session numbers.
 SESSIONIZED_SQL = """
 WITH {prelude}kept AS (
@@ -200,17 +203,24 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct in-session (campaign id text, reward id text) pairs with the session's bounds.
 
     The pairs are the output itself, so their number is views x issues per
-    session by definition; only sessions with both kinds produce any.
+    session by definition; only sessions with both kinds produce any.  Lists are
+    cut into blocks, and every two blocks are a piece of work of their own, so the
+    pairs of one long session are made by many tasks.
     """
     routes = routed_sessions(tables.http_log(spark, tables_dir))
     lists = routes.groupBy(*attr.SESSION_KEYS).agg(
         F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end"),
         F.collect_set("campaign_id").alias("_cs"), F.collect_set("reward_id").alias("_rs"))
     both = lists.where((F.size("_cs") > 0) & (F.size("_rs") > 0))
-    return (both.select(*attr.SESSION_KEYS, "session_start", "session_end",
-                        F.explode("_cs").alias("campaign_id"), "_rs")
-            .select("user_id", "session_id", "session_start", "session_end", "campaign_id",
-                    F.explode("_rs").alias("reward_id")))
+
+    def blocks(ids: str):
+        starts = F.sequence(F.lit(1), F.size(ids), F.lit(PAIR_BLOCK))
+        return F.explode(F.transform(starts, lambda start: F.slice(ids, start, PAIR_BLOCK)))
+
+    pieces = both.withColumn("_cs", blocks("_cs")).withColumn("_rs", blocks("_rs")).repartition(
+        F.xxhash64(*attr.SESSION_KEYS, F.col("_cs")[0], F.col("_rs")[0]))
+    return (pieces.withColumn("campaign_id", F.explode("_cs"))
+            .select(*attr.SESSION_KEYS, "session_start", "session_end", "campaign_id", F.explode("_rs").alias("reward_id")))
 
 
 def session_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +236,10 @@ def pair_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = attr.distinct_links(tables.mapping(spark, tables_dir)).withColumn("_hit", F.lit(1))
     links = broadcast_if_small(links.select(F.col("campaign_id").alias("_lc"), F.col("reward_id").alias("_lr"),
                                             "_hit"))
-    keyed = pairs.withColumns({"_c": strict_int("campaign_id"), "_r": strict_int("reward_id")})
+    # Ids that are no number match nothing; keys of their own spread them over the join's tasks.
+    nothing = F.lit(-(1 << 40)) - F.pmod(F.xxhash64(*attr.SESSION_KEYS, "reward_id"), F.lit(1 << 30))
+    keyed = pairs.withColumns({"_c": F.coalesce(strict_int("campaign_id").cast("long"), nothing),
+                               "_r": F.coalesce(strict_int("reward_id").cast("long"), nothing)})
     flagged = keyed.join(links, (F.col("_c") == F.col("_lc")) & (F.col("_r") == F.col("_lr")), "left")
     return flagged.select("user_id", "session_id", "session_start", "session_end", "campaign_id", "reward_id",
                           F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("reward_driven_by_campaign_view"))
@@ -341,4 +354,3 @@ def top_account_sessions(spark: SparkSession, tables_dir: str, k: int = TOP_ACCO
     top = counts.orderBy(F.desc("n"), F.asc("user_id")).limit(k).select("user_id")
     busy = log.join(F.broadcast(top), "user_id", "left_semi")
     return attr.session_report(busy, tables.mapping(spark, tables_dir), keep_all=True)
-

@@ -7,6 +7,8 @@ marker when asked not to, and raise on failure.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +26,6 @@ NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"
 # CSV times carry their offset so files read back the same in any zone.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# A text that no value has; with the default, the reader would take quoted empty text for NULL.
-NULL_MARK = "\u0001"
 MAX_CSV_ROWS = 1_000_000
 
 _avro_format: str | None = None
@@ -55,9 +55,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     Quoted values may hold line breaks, so each file is read by one task:
     large tables should come in many files, as ``write_csv`` makes them.
     """
+    # A text that no value has: with the default, the reader would take quoted empty text for NULL.
+    no_value = uuid.uuid4().hex
     reader = (spark.read.option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", NULL_MARK).option("multiLine", True))
+              .option("nullValue", no_value).option("multiLine", True))
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     if schema is not None:

@@ -191,3 +191,10 @@ def test_merge_keeps_one_row_without_id(spark):
     batch = spark.createDataFrame([(None, "issued", TX_ROWS[0][2], 1), TX_ROWS[0]], REWARD_TRANSACTION)
     merge.merge_into(spark, table, batch)
     assert rows(merge.merge_into(spark, table, batch)) == rows(batch)
+
+
+def test_csv_keeps_control_characters(spark, tmp_path):
+    rows = [(1, "\u0001"), (2, ""), (3, None), (4, "\u0001\u0001"), (5, "null")]
+    table = spark.createDataFrame(rows, "id int, note string")
+    files.write_csv(table, f"{tmp_path}/csv")
+    assert sorted(map(tuple, files.read_csv(spark, f"{tmp_path}/csv", table.schema).collect())) == rows

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rewardlens.operators import attribution, sessions
+from rewardlens.plans import sessions as session_jobs
 
 SGT = dt.timezone(dt.timedelta(hours=8))
 
@@ -204,3 +205,12 @@ def test_long_session_is_attributed(spark):
     mapping = spark.createDataFrame([(7, 2 * n - 1), (n + 1, n)], "campaign_id int, reward_id int")
     report = attribution.session_report(rows, mapping).collect()
     assert [(r.campaigns.count(","), r.reward_driven_by_campaign_view) for r in report] == [(n - 1, True)]
+
+
+def test_pairs_of_a_long_session_are_made_in_blocks(spark, tmp_path):
+    count = session_jobs.PAIR_BLOCK + 3
+    rows = [("kiosk", dt.datetime(2024, 1, 1), method, f"/{kind}/{n}")
+            for n in range(count) for method, kind in (("GET", "campaigns"), ("POST", "rewards"))]
+    spark.createDataFrame(rows, "user_id string, timestamp timestamp, http_method string, http_path string").write.parquet(
+        f"{tmp_path}/http_log.parquet")
+    assert session_jobs.session_pairs(spark, str(tmp_path)).distinct().count() == count * count
