@@ -1,10 +1,12 @@
 """Quality rules: how far a document's letters and common words are from ordinary language.
 
 Each document gets two histograms, of character classes and of common words.  Both
-are compared with references, learned per language over all documents, by their
-Jensen-Shannon distance (0 for equal, 1 for disjoint histograms).  A document fails
-if even its nearest language is too far away.  Short documents have noisy
-histograms, so each comparison needs a least number of words.
+are compared with references by their Jensen-Shannon distance (0 for equal, 1 for
+disjoint histograms).  The common words and the references are learned per language
+over all documents; a language with few documents has no reference, and nobody is
+judged by those of other languages.  A document fails if even its nearest reference is
+too far away.  Short documents have noisy histograms, so each comparison needs a least
+number of words.
 
 A few plain rules come first: a least length, and a limit on repeated passages.
 Everything is a DataFrame expression.
@@ -12,20 +14,14 @@ Everything is a DataFrame expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewardlens.context import shared_root
 
-#: The most frequent function words of each language.
-COMMON_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf"],
-    "en": ["the", "of", "and", "to", "a", "in", "is", "that", "for", "it", "was", "with"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"],
-}
 SYMBOLS = "#*$%&|<>"
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -33,6 +29,11 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MIN_WORDS_FOR_CHARACTERS = 20
 MIN_WORDS_FOR_COMMON_WORDS = 100
+#: A language needs so many documents for a reference of its own.
+MIN_REFERENCE_DOCUMENTS = 20
+COMMON_WORDS_PER_LANGUAGE = 25
+#: From this share of further bytes in letters on, a text is written in another script than Latin.
+OTHER_SCRIPT_SHARE = 0.2
 MAX_CHARACTER_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.28
 
@@ -71,13 +72,27 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > size, found).otherwise(0).cast("long")
 
 
-def text_measures(text: Column) -> Column:
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, SPACES), lambda word: word != "")
+
+
+def common_words(documents: DataFrame) -> list[str]:
+    """The words that stand in most documents of each language, of all languages together, in order."""
+    own = documents.filter("lang IS NOT NULL").select("lang", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("documents"), "word"))
+    top = own.groupBy("lang", "word").agg(F.count("*").alias("documents")).filter(
+        (F.col("documents") >= MIN_REFERENCE_DOCUMENTS) & F.col("word").rlike(r"^\p{L}+$")).withColumn("rank", rank).filter(
+        F.col("rank") <= COMMON_WORDS_PER_LANGUAGE)
+    return sorted(row["word"] for row in top.select("word").distinct().collect())
+
+
+def text_measures(text: Column, common: Sequence[str]) -> Column:
     """Counts of one text as a struct; ``characters`` and ``common`` are its histograms.
 
-    The character classes are small letters and all the rest, capitals, digits, punctuation,
-    symbols, white space and the bytes beyond the first of other scripts' letters.
+    The character classes are capitals, digits, punctuation, symbols, white space, the bytes
+    beyond the first of other scripts' letters, and small letters with all the rest.  The last
+    bin of ``common`` holds the words that are not in that list.
     """
-    common = sorted({word for words in COMMON_WORDS.values() for word in words})
 
     def without_symbols(text: Column) -> Column:
         for symbol in SYMBOLS:
@@ -86,9 +101,8 @@ def text_measures(text: Column) -> Column:
 
     def measures(text: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-        words = F.filter(F.split(text, SPACES), lambda word: word != "")
         counts = F.struct(F.length(text).alias("all"), F.length(without_symbols(text)).alias("plain"))
-        return _let(words, lambda w: _let(F.length(F.array_join(w, "")), lambda inked: _let(counts, lambda n: F.struct(
+        return _let(_words(text), lambda w: _let(F.length(F.array_join(w, "")), lambda inked: _let(counts, lambda n: F.struct(
             F.size(w).cast("long").alias("n_words"),
             inked.cast("long").alias("word_chars"),
             (n["all"] - n["plain"]).cast("long").alias("n_symbols"),
@@ -99,8 +113,9 @@ def text_measures(text: Column) -> Column:
                          F.octet_length(text) - n["all"]),
                  lambda c: F.concat(c, F.array(n["all"] - F.aggregate(F.slice(c, 1, 5), F.lit(0), lambda a, b: a + b)))
                  ).alias("characters"),
-            _let(F.filter(w, lambda x: x.isin(common)), lambda found: F.concat(
-                F.transform(F.array(*map(F.lit, common)), lambda x: F.size(found) - F.size(F.array_remove(found, x))),
+            _let(F.filter(w, lambda x: x.isin(*common)), lambda found: F.concat(
+                F.transform(F.array(*map(F.lit, common)).cast("array<string>"),
+                            lambda x: F.size(found) - F.size(F.array_remove(found, x))),
                 F.array(F.size(w) - F.size(found)))).alias("common")))))
 
     return _let(F.coalesce(text, F.lit("")), measures)
@@ -121,17 +136,29 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total, F.lit(0.0)) / 2)
 
 
-def language_references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Median character and common-word histogram of each known language over all its documents.
+@dataclass(frozen=True)
+class Reference:
+    """Ordinary shares of a language's character classes and common words; either adds up to 1, or is None."""
+
+    characters: list[float] | None
+    common: list[float] | None
+
+
+def language_references(measured: DataFrame, n_common: int) -> dict[str, Reference]:
+    """The reference of each language with enough documents of enough words.
 
-    Medians keep unusual documents out of the references.
+    A share is the median over the language's documents, which keeps unusual documents out,
+    scaled so that all add up to 1.
     """
-    rows = measured.filter(F.col("lang").isin(list(COMMON_WORDS)) & (F.col("n_words") > 0))
-    size = {"characters": 7, "common": len({w for x in COMMON_WORDS.values() for w in x}) + 1}
-    medians = rows.select("lang", *[_shares(F.col(c)).alias(c) for c in size]).groupBy("lang").agg(
-        *[F.array(*[F.percentile_approx(F.get(F.col(c), F.lit(i)), 0.5, 200) for i in range(n)]).alias(c)
-          for c, n in size.items()])
-    return {row["lang"]: (row["characters"], row["common"]) for row in medians.collect()}
+    parts = {"characters": (7, MIN_WORDS_FOR_CHARACTERS), "common": (n_common + 1, MIN_WORDS_FOR_COMMON_WORDS)}
+    medians = measured.filter(F.col("lang").isNotNull() & (F.col("n_words") >= MIN_WORDS_FOR_CHARACTERS)).select(
+        "lang", *[F.when(F.col("n_words") >= least, _shares(F.col(c))).alias(c) for c, (_, least) in parts.items()]
+    ).groupBy("lang").agg(
+        *[F.when(F.count(c) >= MIN_REFERENCE_DOCUMENTS, F.array(
+            *[F.percentile_approx(F.get(F.col(c), F.lit(i)), 0.5, 200) for i in range(n)])).alias(c)
+          for c, (n, _) in parts.items()])
+    return {row["lang"]: Reference(row["characters"], row["common"]) for row in medians.select(
+        "lang", *[_shares(F.col(c)).alias(c) for c in parts]).filter("characters IS NOT NULL").collect()}
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -139,28 +166,34 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 
     Returns ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     character_distance, word_distance, kept``.  Null and empty texts have no words and
-    fail for their length.  Distances are null below their least number of words, and
-    where no document has a known language; a null distance fails nobody.  Repeated
-    rows are judged one by one; columns other than ``doc_id, text, lang`` are ignored.
+    fail for their length.  Distances are null below their least number of words, for a
+    language without a reference, and for a text of unknown language in a script that no
+    reference has; a null distance fails nobody.  Repeated rows are judged one by one;
+    columns other than ``doc_id, text, lang`` are ignored.
     """
     shared_root(documents.sparkSession)
-    measured = documents.select("doc_id", "lang", text_measures(F.col("text")).alias("m")).select(
+    common = common_words(documents)
+    measured = documents.select("doc_id", "lang", text_measures(F.col("text"), common).alias("m")).select(
         "doc_id", "lang", "m.*").checkpoint()
-    references = language_references(measured)
+    references = language_references(measured, len(common))
+    scripts = sorted({r.characters[5] >= OTHER_SCRIPT_SHARE for r in references.values()})
+    script = F.get(_shares(F.col("characters")), F.lit(5)) >= OTHER_SCRIPT_SHARE
 
-    def nearest(column: str, place: int, least: int) -> Column:
-        distances = [jensen_shannon(_shares(F.col(column)), F.array(*map(F.lit, histograms[place])))
-                     for _, histograms in sorted(references.items())]
-        if not distances:
+    def nearest(column: str, least: int) -> Column:
+        known = {lang: getattr(r, column) for lang, r in sorted(references.items()) if getattr(r, column)}
+        if not known:
             return F.lit(None).cast("double")
-        return F.when(F.col("n_words") >= least, F.array_min(F.array(*distances)))
+        judged = F.when(F.col("lang").isNull(), script.isin(*scripts)).otherwise(F.col("lang").isin(*known))
+        distances = _let(_shares(F.col(column)), lambda own: F.array_min(F.array(
+            *[jensen_shannon(own, F.array(*map(F.lit, shares))) for shares in known.values()])))
+        return F.when((F.col("n_words") >= least) & judged, distances)
 
     base = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"),
-        nearest("characters", 0, MIN_WORDS_FOR_CHARACTERS).alias("character_distance"),
-        nearest("common", 1, MIN_WORDS_FOR_COMMON_WORDS).alias("word_distance"),
+        nearest("characters", MIN_WORDS_FOR_CHARACTERS).alias("character_distance"),
+        nearest("common", MIN_WORDS_FOR_COMMON_WORDS).alias("word_distance"),
     ).withColumn("kept", ~F.col("base_failed")
                  & (F.coalesce("character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE)
                  & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE))
