@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rewardlens.context import new_work_dir
-from rewardlens.llm import language_model
+from rewardlens.llm import language_model, near_duplicates
 from rewardlens.llm.arrow_text import blocks
 from rewardlens.llm.common_prefixes import repeated_starts
 from rewardlens.llm.components import connected_components
@@ -34,16 +34,36 @@ def words(text):
     return re.findall(f"[^{SPACE}]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def test_near_duplicate_classes(documents):
-    texts = {row.doc_id: words(row.text) for row in documents.collect()}
+def near_classes(texts):
+    """``(n_shingles, component_id, kept)`` of every document, by comparing all pairs."""
+    texts = {k: words(text) for k, text in texts.items()}
     sets = {k: {tuple(w[i:i + 5]) for i in range(len(w) - 4)} if len(w) > 4 else {tuple(w)} - {()} for k, w in texts.items()}
     name = {k: k for k in sets}
     for a, b in combinations(sorted(sets), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
             low, high = sorted((name[a], name[b]))
             name = {k: low if v == high else v for k, v in name.items()}
-    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_classes(documents).collect()}
-    assert found == {k: (len(sets[k]), name[k], name[k] == k) for k in sets}
+    return {k: (len(sets[k]), name[k], name[k] == k) for k in sets}
+
+
+def found_classes(documents):
+    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_classes(documents).collect()}
+
+
+def test_near_duplicate_classes(documents):
+    assert found_classes(documents) == near_classes({row.doc_id: row.text for row in documents.collect()})
+
+
+@pytest.mark.parametrize("tile_members", [3, 16])
+def test_large_buckets_lose_no_link(spark, monkeypatch, tile_members):
+    """Made-up copies with one changed word, and a chain that drifts away from the first text step by step."""
+    monkeypatch.setattr(near_duplicates, "TILE_MEMBERS", tile_members)
+    base = [f"w{k}" for k in range(200)]
+    texts = {k: [*base[:k], "new", *base[k + 1:]] for k in range(60)}
+    texts |= {100 + k: [f"x{i}" if i % 40 in range(k // 5 * 2, 0, -1) and i < 40 * (k % 5 + 1) else w
+                        for i, w in enumerate(base)] for k in range(40)}
+    texts = {k: " ".join(own) for k, own in texts.items()}
+    assert found_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == near_classes(texts)
 
 
 def test_corpus_keeps_one_of_copies_at_80_percent(spark):
