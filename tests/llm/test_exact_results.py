@@ -74,6 +74,13 @@ def test_corpus_keeps_one_of_copies_at_80_percent(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 3, 4]
 
 
+def test_corpus_keeps_one_of_repeated_rows(spark):
+    # Made-up rows: one repeated, one id with two texts, two rows without an id.
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "g h i j k l"), (2, None), (3, ""), (None, "m"), (None, "m")]
+    left = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, left.collect())) == Counter(rows[1:])
+
+
 def test_bands_find_pairs_at_the_threshold():
     assert bands_for(0.85) == 20
     for similarity in (0.8, 0.85, 0.9):
@@ -86,6 +93,12 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{k: 0 for k in range(41)}, **{k: 100 for k in range(100, 140)}}
 
 
+def test_components_after_many_rounds(spark):
+    links = spark.range(20_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected_components(links)
+    assert found.agg(F.count("*"), F.max("component")).first() == (20_001, 0)
+
+
 def test_remove_repeats(documents):
     seen, expected = set(), {}
     for row in sorted(documents.collect()):
