@@ -142,15 +142,19 @@ def _tiles(members: Column, size: Column) -> Column:
     return F.greatest(F.ceil(members / TILE_MEMBERS), F.ceil(size * 8 / TILE_BYTES)).cast("int")
 
 
-def _meet(documents: DataFrame, seats: DataFrame, bands: int, percent: int) -> DataFrame:
-    """Compare the documents that ``seats`` (``first_id, tile``) puts into one tile.
+def _seated(documents: DataFrame, seats: DataFrame) -> DataFrame:
+    """The documents that ``seats`` (``first_id, tile``) names, with the tiles of each."""
+    own = seats.groupBy("first_id").agg(F.collect_list("tile").alias("tiles"))
+    return documents.join(own, F.col("doc_id") == F.col("first_id")).select("doc_id", "text", "tiles")
+
+
+def _meet(seated: DataFrame, bands: int, percent: int) -> DataFrame:
+    """Compare the documents that sit in one tile.
 
     Returns the links as ``tile, a, b``; without ``b``, ``a`` is not connected with the tile's smallest id.
     """
-    own = seats.groupBy("first_id").agg(F.collect_list("tile").alias("tiles"))
     return (
-        documents.join(own, F.col("doc_id") == F.col("first_id")).select("doc_id", "text", "tiles")
-        .mapInArrow(_tile_members(bands), "tile long, doc_id long, sketch binary, shingles binary")
+        seated.mapInArrow(_tile_members(bands), "tile long, doc_id long, sketch binary, shingles binary")
         .repartition("tile").sortWithinPartitions("tile").mapInArrow(_links(percent), "tile long, a long, b long"))
 
 
@@ -205,10 +209,12 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 85) -> DataFrame
     own = F.pmod(F.xxhash64("first_id", "band"), "tiles").cast("int")
     every = F.when(F.col("first_id") == F.col("head"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(own))
     seats = seats.withColumn("tile", F.explode(F.transform(every, lambda place: F.xxhash64("band", place)))).checkpoint()
-    links = _meet(documents, seats, bands, percent).checkpoint()
+    # Only these can meet again, so the second meeting leaves the other texts alone.
+    seated = _seated(documents, seats).checkpoint()
+    links = _meet(seated, bands, percent).checkpoint()
     rest = _seats_of_the_rest(seats, links).checkpoint()
     if not rest.isEmpty():
-        links = links.union(_meet(documents, rest, bands, percent))
+        links = links.union(_meet(_seated(seated.drop("tiles"), rest), bands, percent))
     components = connected_components(links.filter("a <> b").select("a", "b"))
     classes = classes.select("set_name", "first_id").join(
         components, F.col("first_id") == F.col("id"), "left").select(
