@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.context import new_work_dir
+from rewardlens.context import new_work_dir, shared_root
 from rewardlens.llm.decontamination import find_contamination
 from rewardlens.llm.divergence import judge_quality
 from rewardlens.llm.jobs import SHARDS
@@ -30,7 +30,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of every near-duplicate class."""
+    """Keep one document of every near-duplicate class.
+
+    Rows that repeat both ``doc_id`` and text are copies, too; rows without a ``doc_id`` all stay.
+    """
+    shared_root(spark)
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id").checkpoint()
+    if not repeated.isEmpty():
+        docs = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
+            docs.join(repeated, "doc_id", "left_semi").drop_duplicates(["doc_id", "text"]).select(*docs.columns))
     dropped = near_duplicate_classes(docs, NEAR_PERCENT).filter("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
