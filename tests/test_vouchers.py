@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from rewardlens.operators import recommend
+from rewardlens.operators import attribution, recommend
 from rewardlens.operators.latest import with_latest_event
 from rewardlens.plans import models, vouchers
 
@@ -82,3 +84,25 @@ def test_saved_model_predicts_as_before_and_gives_strangers_the_mean(spark, tmp_
                      for m in (model, recommend.RatingModel.load(spark, f"{tmp_path}/model")))
     assert before == pytest.approx(after)
     assert before[99, 1] == before[1, 99] == pytest.approx(model.mean)
+
+
+@pytest.mark.parametrize("paired", [0, 2, 64])
+def test_sessions_offered_count_once_without_a_row_per_offer(spark, paired):
+    draw = random.Random(8)
+    views = {(f"u{draw.randrange(9)}", draw.randrange(4), draw.randrange(7)) for _ in range(90)}
+    links = {(draw.randrange(9), draw.randrange(12)) for _ in range(40)}
+    found = attribution.sessions_offered(
+        spark.createDataFrame(sorted(views), "user_id string, session_id int, campaign int"),
+        spark.createDataFrame(sorted(links), "campaign_id int, reward_id int"), paired).collect()
+    sessions = {(reward, user, session) for user, session, viewed in views for campaign, reward in links if viewed == campaign}
+    assert {r["reward_id"]: r["sessions_viewed"] for r in found} == Counter(reward for reward, _, _ in sessions)
+
+
+def test_popular_campaign_makes_no_row_per_session_and_reward(spark):
+    # 20,000 sessions of a campaign with 20,000 rewards would give 400,000,000 rows.
+    sessions = spark.range(20_000).select(F.lit("u").alias("user_id"), F.col("id").cast("int").alias("session_id"))
+    views = sessions.withColumn("campaign", F.lit(1)).unionByName(sessions.where("session_id < 50").withColumn("campaign", F.lit(2)))
+    links = spark.range(20_000).select(F.lit(1).alias("campaign_id"), F.col("id").cast("int").alias("reward_id")).unionByName(
+        spark.createDataFrame([(2, 0), (2, -1)], "campaign_id int, reward_id int"))
+    found = {r["reward_id"]: r["sessions_viewed"] for r in attribution.sessions_offered(views, links).collect()}
+    assert (len(found), found[0], found[1], found[-1]) == (20_001, 20_000, 20_000, 50)
