@@ -45,3 +45,9 @@ def test_session_report_windows_the_log_once(spark, sf0001):
     # The log was windowed while building the checkpointed fragments; the
     # remaining plan reads the checkpoint and windows only the segment table.
     assert plan_text(df).count("FileScan parquet") <= 1
+
+
+def test_distinct_requests_are_not_held_before_the_shuffle(spark, sf0001):
+    text = plan_text(requests.select_distinct(spark, sf0001)).split("== Physical Plan ==")[1]
+    assert "HashAggregate" in text.split("Exchange")[0]
+    assert "HashAggregate" not in text.split("Exchange")[-1]
