@@ -1,12 +1,13 @@
 """Journeys of users towards a reward: which campaigns lead to redemptions, which requests to an issue.
 
 Both jobs put a user's or session's events in order.  Events are ordered within slices of
-time, and a table with one row per slice links the slices, so a busy account or an endless
-session is spread over tasks.
+time, and a table with one row per slice links the slices, so a busy account is spread over
+tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 
 from rewardlens.context import shared_root
 from rewardlens.functions.numbers import floor_div
-from rewardlens.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
-from rewardlens.operators.sessions import request_sessions
+from rewardlens.functions.times import MICROS_PER_DAY
+from rewardlens.operators.sessions import bucket_sessions, clean_requests, in_gap_buckets, with_route_ids
 
 #: Where a journey begins and how it ends; campaign ids are of type INT, so none is below these.
 START, REDEEMED, ENDED = -(1 << 40), -(1 << 40) + 1, -(1 << 40) + 2
+#: Stands for a reward issue in a session's text; the letters of steps follow it.
+ISSUE = "!"
 
 
 def journey_steps(views: DataFrame, redemptions: DataFrame) -> DataFrame:
@@ -107,54 +110,61 @@ def request_step(method: str = "http_method", path: str = "http_path") -> Column
     return F.concat(F.col(method), F.lit(" "), F.regexp_extract(path, "^[^/?]*(?:/[^/?]*)?", 0))
 
 
+def step_letter(n: int) -> str:
+    """The character that stands for step ``n`` in a session's text; surrogates are not characters."""
+    code = ord(ISSUE) + 1 + n
+    return chr(code if code < 0xD800 else code + 0x800)
+
+
+def session_texts(log: DataFrame, min_percent: float) -> tuple[DataFrame, dict[str, str], int]:
+    """Sessions as texts of one letter a step, each step's letter, and the least number of sessions that is often.
+
+    The texts (``rest, sessions, sessions_issued``) end before the first issue; equal ones are
+    one row.  Steps with too few requests to be in that many sessions have no letter.
+    """
+    requests = in_gap_buckets(with_route_ids(clean_requests(log.withColumn("at", F.col("timestamp"))))).select(
+        "user_id", "bucket", "timestamp", "at", "http_method", "http_path", request_step().alias("step"),
+        F.col("reward_id").isNotNull().alias("issue"))
+    buckets = bucket_sessions(requests, F.bool_or("issue").alias("issued")).checkpoint()
+    issued = buckets.where("issued").select("user_id", "session_id").distinct().count()
+    least = max(1, math.ceil(issued * min_percent / 100))
+    # Each such step has a hundredth as many requests as there are sessions with an issue, so there are few.
+    steps = requests.where("step IS NOT NULL AND NOT issue").groupBy("step").count().where(F.col("count") >= least)
+    letters = {row["step"]: step_letter(n) for n, row in enumerate(steps.orderBy(F.desc("count"), "step").collect())}
+
+    known = log.sparkSession.createDataFrame(list(letters.items()), "step string, letter string")
+    marked = requests.join(F.broadcast(known), "step", "left").withColumn("letter", F.when(F.col("issue"), ISSUE).otherwise(F.col("letter")))
+    # A set, as equal requests count once.
+    in_order = F.sort_array(F.collect_set(F.struct("at", "http_method", "http_path", "letter")))["letter"]
+    texts = marked.where("letter IS NOT NULL").groupBy("user_id", "bucket").agg(F.array_join(in_order, "").alias("text"))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("bucket", "text")))["text"], "")
+    sessions = texts.join(buckets.drop("issued"), ["user_id", "bucket"]).groupBy("user_id", "session_id").agg(whole.alias("text"))
+    return sessions.groupBy(F.substring_index("text", ISSUE, 1).alias("rest")).agg(
+        F.count("*").alias("sessions"), F.count_if(F.contains("text", F.lit(ISSUE))).alias("sessions_issued")), letters, least
+
+
 def paths_to_reward(log: DataFrame, min_percent: float = 1.0) -> DataFrame:
     """``steps, sessions, sessions_issued, issue_rate`` of the sequences that often precede a reward issue.
 
-    Sequences grow by one step at a time.  Of each session that contains a sequence only the
-    place where its earliest occurrence ends is kept, and a table of the next place of every
-    frequent step leads on from there.
+    Sequences grow by one step at a time.  Of each session that contains a sequence only what
+    comes after its earliest occurrence is kept, and sessions that go on alike are counted
+    together.  A session is a text with one letter for each step, so even one of millions of
+    requests takes a few megabytes.
     """
     shared_root(log.sparkSession)
-    session = ["user_id", "session_id"]
-    rows = request_sessions(log.distinct().withColumn("at", F.col("timestamp"))).select(
-        *session, "at", "http_method", "http_path", request_step().alias("step"), F.col("reward_id").isNotNull().alias("issue"))
-    rows = rows.withColumn("slice", floor_div(F.unix_micros("at"), MICROS_PER_HOUR))
-    in_slice = Window.partitionBy(*session, "slice").orderBy("at", "http_method", "http_path")
-    rows = rows.select(*session, "slice", "step", "issue",
-                       (F.col("slice") * (1 << 32) + F.row_number().over(in_slice)).alias("place")).checkpoint()
-    sessions = rows.groupBy(*session).agg(F.min(F.when(F.col("issue"), F.col("place"))).alias("first_issue"))
-    rows = rows.join(sessions, session).where("step IS NOT NULL AND (first_issue IS NULL OR place < first_issue)").select(
-        *session, "slice", "place", "step", F.col("first_issue").isNotNull().alias("issued")).checkpoint()
-    least = max(1, -(-sessions.where("first_issue IS NOT NULL").count() * min_percent // 100))
-
-    counts = [F.count("*").alias("sessions"), F.count_if("issued").alias("sessions_issued")]
-    single = rows.select(*session, "step", "issued").distinct().groupBy("step").agg(*counts)
-    # Each frequent step is in one session of a hundred, so there are few.
-    steps = [row["step"] for row in single.where(F.col("sessions_issued") >= least).select("step").orderBy("step").collect()]
-    if not steps:
-        return single.limit(0).select(F.col("step").alias("steps"), "sessions", "sessions_issued", F.lit(0.0).alias("issue_rate"))
-
-    rows = rows.where(F.col("step").isin(steps))
-    places = {f"next_{n}": F.when(F.col("step") == step, F.col("place")) for n, step in enumerate(steps)}
-    slices = rows.groupBy(*session, "slice", "issued").agg(*[F.min(c).alias(name) for name, c in places.items()])
-    later = Window.partitionBy(*session).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*session, "slice").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
-    follow = rows.select(*session, "slice", "place", *[F.min(c).over(after).alias(name) for name, c in places.items()]).join(
-        slices.select(*session, "slice", *[F.min(name).over(later).alias(f"later_{name}") for name in places]), [*session, "slice"]).select(
-        *session, "place", F.array(*[F.coalesce(name, f"later_{name}") for name in places]).alias("next")).checkpoint()
-    found = slices.groupBy(*session, "issued").agg(F.array(*[F.min(name) for name in places]).alias("next")).withColumn(
-        "steps", F.array().cast("array<int>"))
-
-    frequent = None
+    found, letters, least = session_texts(log, min_percent)
+    counts = [F.sum(name).alias(name) for name in ("sessions", "sessions_issued")]
+    found, frequent = found.withColumn("steps", F.lit("")), None
     while True:
-        grown = found.select(*session, "issued", "steps", F.posexplode("next").alias("step", "place")).where(
-            "place IS NOT NULL").select(*session, "issued", "place", F.array_append("steps", F.col("step")).alias("steps")).checkpoint()
+        grown = found.withColumn("step", F.explode(F.array_distinct(F.split("rest", "")))).where("step != ''").select(
+            F.concat("steps", "step").alias("steps"), F.expr("substring(rest, instr(rest, step) + 1)").alias("rest"),
+            "sessions", "sessions_issued").groupBy("steps", "rest").agg(*counts).checkpoint()
         often = grown.groupBy("steps").agg(*counts).where(F.col("sessions_issued") >= least).checkpoint()
+        frequent = often if frequent is None else frequent.unionByName(often)
         if often.isEmpty():
             break
-        frequent = often if frequent is None else frequent.unionByName(often)
-        found = grown.join(often.select("steps"), "steps", "left_semi").join(follow, [*session, "place"])
-    names = F.array(*[F.lit(step) for step in steps])
+        found = grown.join(often.select("steps"), "steps", "left_semi")
+    names = F.map_from_arrays(*[F.array(*map(F.lit, side)).cast("array<string>") for side in (letters.values(), letters)])
     return frequent.select(
-        F.array_join(F.transform("steps", lambda n: F.get(names, n)), " > ").alias("steps"), "sessions", "sessions_issued",
+        F.array_join(F.transform(F.split("steps", ""), lambda letter: names[letter]), " > ").alias("steps"), "sessions", "sessions_issued",
         (F.col("sessions_issued") / F.col("sessions")).alias("issue_rate"))

@@ -124,6 +124,24 @@ def test_paths(spark, seed, percent):
     assert found == brute_paths(rows, percent)
 
 
+def test_sessions_that_go_alike_are_one_row(spark):
+    # Made-up requests: 40 users do the same before an issue, 5 of them also without one a day later.
+    steps = [("GET", "/campaigns/1"), ("GET", "/help"), ("GET", "/campaigns/2"), ("POST", "/rewards/3"), ("GET", "/later")]
+    rows = [(f"u{user}", START + dt.timedelta(days=day, minutes=4 * n), *step)
+            for user in range(40) for day in range(2 if user < 5 else 1) for n, step in enumerate(steps[:3 if day else 5])]
+    log = spark.createDataFrame(rows, "user_id string, timestamp timestamp, http_method string, http_path string")
+    texts, letters, least = journeys.session_texts(log, 10)
+    view, ask = letters["GET /campaigns"], letters["GET /help"]
+    assert [tuple(row) for row in texts.collect()] == [(view + ask + view, 45, 40)]
+    assert least == 4
+
+
+def test_every_step_has_its_own_letter():
+    letters = {journeys.step_letter(n) for n in range(60_000)}
+    assert len(letters) == 60_000 and journeys.ISSUE not in letters
+    assert "".join(letters).encode()
+
+
 def test_forecast_beats_last_week(spark, data_root):
     from rewardlens.plans import transactions
     rows = transactions.weekly_redemption_forecast(spark, os.path.join(data_root, "sf0.1")).toPandas()
