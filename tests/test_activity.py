@@ -77,3 +77,19 @@ def test_updated_report_equals_the_whole_one(spark, tmp_path, seed):
     # The same requests again change nothing.
     again = session_updates.session_changes(now, log, mapping)
     assert again.collect() == []
+
+
+def test_load_reads_no_months_before_it(spark, tmp_path):
+    # Made-up requests: one session a month, the last load joins the one that runs into March.
+    times = [dt.datetime(2024, month, 1) - dt.timedelta(seconds=30) for month in (1, 2, 3)] + [dt.datetime(2024, 3, 1, 0, 1)]
+    mapping = spark.createDataFrame([], "campaign_id int, reward_id int")
+    store = f"{tmp_path}/store"
+    for load, when in enumerate(times):
+        log = spark.createDataFrame([(when, "GET", "/", "a")], "timestamp timestamp, http_method string, http_path string, user_id string")
+        if load:
+            met = session_updates.changes_since(session_updates.read_changes(spark, store), log)
+            assert met.count() == (1 if load == 3 else 0)
+        session_updates.apply_load(spark, store, f"2024-01-0{load + 1}", log, mapping, first=load == 0)
+    now = session_updates.current_sessions(session_updates.read_changes(spark, store))
+    assert sorted((row["session_start"], row["session_end"]) for row in now.collect()) == [
+        (times[0], times[0]), (times[1], times[1]), (times[2], times[3])]
