@@ -6,16 +6,18 @@ into a fixed number of buckets, numbered within each bucket by a window,
 and shifted by the bucket's offset (a running total over the bucket sizes,
 one row per bucket).
 
-Top-k of unseen rewards is exact: ALS ranks at least ``k + m`` rewards for a
-user who has seen ``m``, so after removing the seen ones at least ``k`` (or
-all remaining) candidates are left.  Users are scored in groups of similar
-``m`` (powers of two), so one heavy user does not widen everyone's lists.
+Top-k of unseen rewards is exact: users and rewards are dealt into groups,
+and each pair of groups is scored by matrix products in one task, without
+the rewards a user has seen.  Rewards with long factors come first, so a
+user's list is soon good enough to rule out the rest by their length alone.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,30 +60,111 @@ def fit_als(data: DataFrame, rating_col: str, implicit: bool = False, rank: int
     return als.fit(data)
 
 
-def top_unseen(model: ALSModel, seen: DataFrame, k: int) -> DataFrame:
+# Users or items that one task holds at most, on average.
+GROUP_ROWS = 1 << 18
+# Users and items of one matrix product: small enough for a processor's cache.
+PRODUCT_USERS, PRODUCT_ITEMS = 2048, 256
+
+
+def _matrix(features: pa.ChunkedArray) -> np.ndarray:
+    return features.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+
+
+def best_items(factors: np.ndarray, lengths: np.ndarray, seen: tuple[np.ndarray, np.ndarray], items: np.ndarray,
+               item_lengths: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and scores of each user's k best items; items come longest first, missing ones score -inf.
+
+    ``seen`` lists user and item positions to leave out, in the order of the items.
+    """
+    best = np.full((len(factors), k), -np.inf, np.float32)
+    place = np.zeros((len(factors), k), np.int64)
+    seen_users, seen_items = seen
+    row_of, live = np.empty(len(factors), np.int64), np.arange(len(factors))
+    for start in range(0, len(items), PRODUCT_ITEMS):
+        # No product exceeds that of the lengths, so a user whose list beats it is done; the margin covers rounding.
+        live = live[lengths[live] * item_lengths[start] * 1.0001 >= best[live, k - 1]]
+        if not len(live):
+            break
+        scores = factors[live] @ items[start:start + PRODUCT_ITEMS].T
+        row_of[:] = -1
+        row_of[live] = np.arange(len(live))
+        lo, hi = np.searchsorted(seen_items, [start, start + PRODUCT_ITEMS])
+        known = row_of[seen_users[lo:hi]]
+        scores[known[known >= 0], seen_items[lo:hi][known >= 0] - start] = -np.inf
+        user, item = np.nonzero(scores > best[live, k - 1][:, None])
+        if len(user):
+            rows, first, count = np.unique(user, return_index=True, return_counts=True)
+            better = live[rows]
+            # The few that beat a user's list stand beside it, from column k on.
+            row = np.repeat(np.arange(len(better)), count)
+            column = k + np.arange(len(user)) - np.repeat(first, count)
+            both = np.full((len(better), k + count.max()), -np.inf, np.float32)
+            places = np.zeros(both.shape, np.int64)
+            both[:, :k], places[:, :k] = best[better], place[better]
+            both[row, column], places[row, column] = scores[user, item], item + start
+            top = np.argpartition(-both, k - 1, axis=1)[:, :k]  # the least of them comes last
+            best[better], place[better] = np.take_along_axis(both, top, 1), np.take_along_axis(places, top, 1)
+    return place, best
+
+
+def score_groups(k: int):
+    """For ``cogroup``: the k best unseen items of a group of items for each user of a group of users."""
+    def score(users: pa.Table, items: pa.Table) -> pa.Table:
+        found = []
+        if len(users) and len(items):
+            item_factors, ids = _matrix(items["features"]), items["item"].to_numpy()
+            item_lengths = np.linalg.norm(item_factors, axis=1)
+            order = np.argsort(-item_lengths, kind="stable")
+            item_factors, item_lengths, ids = item_factors[order], item_lengths[order], ids[order]
+            by_id = np.argsort(ids)
+            factors = _matrix(users["features"])
+            lengths = np.linalg.norm(factors, axis=1)
+            for start in range(0, len(users), PRODUCT_USERS):
+                part = users.slice(start, PRODUCT_USERS)
+                rows = slice(start, start + PRODUCT_USERS)
+                lists = part["seen"].combine_chunks()
+                who = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy(zero_copy_only=False))
+                what = lists.flatten().to_numpy(zero_copy_only=False)
+                at = by_id[np.minimum(np.searchsorted(ids, what, sorter=by_id), len(ids) - 1)]
+                here = ids[at] == what
+                who, at = who[here], at[here]
+                by_item = np.argsort(at)
+                place, best = best_items(factors[rows], lengths[rows], (who[by_item], at[by_item]),
+                                         item_factors, item_lengths, k)
+                user, column = np.nonzero(best > -np.inf)
+                found.append((part["user"].to_numpy()[user], ids[place[user, column]], best[user, column]))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
+        return pa.table({"user": pa.array(columns[0], pa.int32()), "item": pa.array(columns[1], pa.int32()),
+                         "score": pa.array(columns[2], pa.float32())})
+    return score
+
+
+def top_unseen(model: ALSModel, seen: DataFrame, k: int, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``user, item, rank, score``: each user's k best items not in ``seen`` (``user, item``).
 
-    Users are grouped by the power of two that bounds how many items they
-    have seen; each group is scored for ``k + 2^tier`` items, which leaves at
-    least k unseen candidates for every member (or all remaining items).  A
-    heavy user thus never inflates everyone's candidate lists.
+    Every group of users meets every group of items in a task of its own, so
+    memory stays bounded by ``group_rows`` however many there are.
     """
-    per_user = seen.groupBy("user").agg(F.count(F.lit(1)).alias("_n"))
-    per_user = per_user.withColumn("_tier", F.ceil(F.log2(F.greatest(F.col("_n"), F.lit(1)))).cast("int"))
-    tiers = [r._tier for r in per_user.select("_tier").distinct().collect()]
-    parts = []
-    for tier in sorted(tiers):
-        members = per_user.where(F.col("_tier") == tier).select("user")
-        recs = model.recommendForUserSubset(members, k + 2 ** tier)
-        parts.append(recs.select("user", F.explode("recommendations").alias("r")))
-    flat = parts[0]
-    for part in parts[1:]:
-        flat = flat.unionByName(part)
-    flat = flat.select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
-    unseen = flat.join(seen.select("user", "item"), ["user", "item"], "left_anti")
-    ranked = unseen.withColumn(
+    histories = seen.groupBy("user").agg(F.collect_set("item").alias("seen"))
+    users = model.userFactors.withColumnRenamed("id", "user").join(histories, "user")
+    items = model.itemFactors.withColumnRenamed("id", "item")
+    item_groups = -(-items.count() // group_rows) or 1
+    user_groups = max(4 * default_parallelism(seen.sparkSession), -(-model.userFactors.count() // group_rows))
+
+    def dealt(rows: DataFrame, own: str, groups: int, other: str, others: int) -> DataFrame:
+        # Each row goes to one group of its own kind and meets all groups of the other.
+        met = (rows.withColumn(own, F.pmod(F.xxhash64(rows.columns[0]), F.lit(groups)).cast("int"))
+               .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
+        return met.repartition(user_groups * item_groups, "user_group", "item_group")
+
+    met_users = dealt(users, "user_group", user_groups, "item_group", item_groups)
+    met_items = dealt(items, "item_group", item_groups, "user_group", user_groups)
+    keys = ["user_group", "item_group"]
+    found = (met_users.groupBy(*keys).cogroup(met_items.groupBy(*keys))
+             .applyInArrow(score_groups(k), "user int, item int, score float"))
+    ranked = found.withColumn("score", F.col("score").cast("double")).withColumn(
         "rank", F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))))
-    return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
+    return ranked.where(F.col("rank") <= k).select("user", "item", F.col("rank").cast("int").alias("rank"), "score")
 
 
 def with_user_ids(df: DataFrame, users: DataFrame) -> DataFrame:

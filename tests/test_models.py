@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -56,3 +59,32 @@ def test_dense_ids_are_dense_and_unique(spark):
     ids = recommend.dense_ids(values, "u", "i", buckets=8).collect()
     assert sorted(r.i for r in ids) == list(range(37))
     assert len({r.u for r in ids}) == 37
+
+
+@pytest.mark.parametrize("group_rows", [7, 1000])
+def test_top_unseen_equals_brute_force(spark, group_rows):
+    made = np.random.default_rng(3)
+    users, items = made.normal(size=(40, 3)).astype("f4"), made.normal(size=(600, 3)).astype("f4")
+    items[300:] *= 0.01
+    seen = {(int(u), int(i)) for u, i in zip(made.integers(0, 40, 900), made.integers(0, 600, 900))}
+    seen |= {(u, 5) for u in range(40)} | {(0, i) for i in range(596)}  # user 0 has four left
+    factors = [spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(rows)], "id INT, features ARRAY<FLOAT>")
+               for rows in (users, items)]
+    found = recommend.top_unseen(SimpleNamespace(userFactors=factors[0], itemFactors=factors[1]),
+                                 spark.createDataFrame(sorted(seen), "user INT, item INT"), 5, group_rows)
+    scores = users @ items.T
+    for user, item in seen:
+        scores[user, item] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :5]
+    want = {(u, n + 1, int(i)) for u, row in enumerate(best) for n, i in enumerate(row) if scores[u, i] > -np.inf}
+    assert {(r.user, r["rank"], r.item) for r in found.collect()} == want
+
+
+def test_scoring_leaves_out_items_too_short_to_matter():
+    users = np.ones((3, 2), "f4")
+    items = np.vstack([np.full((recommend.PRODUCT_ITEMS, 2), 1.0), np.full((recommend.PRODUCT_ITEMS, 2), 0.1)]).astype("f4")
+    lengths = np.linalg.norm(items, axis=1)
+    items[recommend.PRODUCT_ITEMS:] = 9.0  # would win if it were scored
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    place, best = recommend.best_items(users, np.linalg.norm(users, axis=1), nothing, items, lengths, 4)
+    assert (place < recommend.PRODUCT_ITEMS).all() and np.allclose(best, 2)
