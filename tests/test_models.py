@@ -88,3 +88,13 @@ def test_scoring_leaves_out_items_too_short_to_matter():
     nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
     place, best = recommend.best_items(users, np.linalg.norm(users, axis=1), nothing, items, lengths, 4)
     assert (place < recommend.PRODUCT_ITEMS).all() and np.allclose(best, 2)
+
+
+def test_users_without_any_score_still_get_their_list(spark):
+    users, items = [spark.createDataFrame([(n, [0.0, float(n % 2)]) for n in range(20)], "id INT, features ARRAY<FLOAT>")
+                    for _ in range(2)]
+    seen = spark.createDataFrame([(n, n) for n in range(20)], "user INT, item INT")
+    found = recommend.top_unseen(SimpleNamespace(userFactors=users, itemFactors=items), seen, 12)
+    rows = [(r.user, r.item) for r in found.collect()]
+    assert len(set(rows)) == len(rows) == 20 * 12
+    assert all(user != item for user, item in rows)
