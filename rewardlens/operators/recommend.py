@@ -52,11 +52,12 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 def fit_als(data: DataFrame, rating_col: str, implicit: bool = False, rank: int = 10, max_iter: int = 15,
             reg_param: float = 0.1, alpha: float = 10.0, seed: int = 7) -> ALSModel:
     """Fit ALS on ``(user, item, rating_col)`` with integer ``user`` and ``item``."""
-    # Factor blocks follow the cluster's parallelism, so each task holds a slice.
+    # Factor blocks follow the cluster's parallelism, so each task holds a slice.  Every iteration sends a
+    # user's factors to each item block with an item of theirs: fewer of these blocks mean fewer copies.
     blocks = max(1, default_parallelism(data.sparkSession))
     als = ALS(userCol="user", itemCol="item", ratingCol=rating_col, rank=rank, maxIter=max_iter, regParam=reg_param,
               implicitPrefs=implicit, alpha=alpha, coldStartStrategy="drop", nonnegative=implicit, seed=seed,
-              numUserBlocks=blocks, numItemBlocks=blocks)
+              numUserBlocks=blocks, numItemBlocks=min(blocks, max(2, blocks // 4)))
     return als.fit(data)
 
 
@@ -279,6 +280,18 @@ def rmse(predicted: DataFrame) -> float:
     return predicted.agg(F.sqrt(F.avg(error * error))).first()[0]
 
 
+def latest_by_month(rated: DataFrame) -> DataFrame:
+    """``user, item, month, rating, until``: the latest rating of each pair in every month that has one.
+
+    ``until`` is the pair's next month with a rating, or NULL.  Up to that
+    month's start the row is the pair's latest rating of all.
+    """
+    latest = (rated.groupBy("user", "item", F.trunc("rated_at", "month").alias("month"))
+              .agg(F.max(F.struct("rated_at", "rating")).alias("_v")))
+    return latest.select("user", "item", "month", F.col("_v.rating").cast("double").alias("rating"),
+                         F.lead("month").over(Window.partitionBy("user", "item").orderBy("month")).alias("until"))
+
+
 def retrain_monthly(ratings: DataFrame, store: str, **params) -> DataFrame:
     """Refit the rating model every UTC month and publish it when it predicts that month no worse.
 
@@ -293,18 +306,14 @@ def retrain_monthly(ratings: DataFrame, store: str, **params) -> DataFrame:
     shared_root(spark)
     rated = ratings.dropna(subset=["user_id", "reward_id", "rating", "rated_at"])
     users = dense_ids(rated, "user_id", "user").checkpoint()
-    rated = rated.withColumn("month", F.trunc("rated_at", "month")).join(users, "user_id").checkpoint()
-
-    def pairs(rows: DataFrame) -> DataFrame:
-        return latest_ratings(rows.withColumn("user_id", F.col("user"))).select(
-            F.col("user_id").alias("user"), F.col("reward_id").alias("item"),
-            F.col("rating").cast("double").alias("rating")).checkpoint()
+    pairs = latest_by_month(rated.join(users, "user_id").withColumnRenamed("reward_id", "item")).checkpoint()
 
     # One step per calendar month; each works on the cluster.
-    months = [r["month"] for r in rated.select("month").distinct().orderBy("month").collect()]
+    months = [r["month"] for r in pairs.select("month").distinct().orderBy("month").collect()]
     runs, current = [], None
     for month in months[1:]:
-        train, test = pairs(rated.where(F.col("month") < F.lit(month))), pairs(rated.where(F.col("month") == F.lit(month)))
+        known = (F.col("month") < F.lit(month)) & (F.col("until").isNull() | (F.col("until") >= F.lit(month)))
+        train, test = (pairs.where(rows).select("user", "item", "rating") for rows in (known, F.col("month") == F.lit(month)))
         candidate = fit_rating_model(train, **params)
         candidate_rmse = rmse(candidate.predict_all(test))
         current_rmse = rmse(RatingModel.load(spark, current).predict_all(test)) if current else None

@@ -98,3 +98,18 @@ def test_users_without_any_score_still_get_their_list(spark):
     rows = [(r.user, r.item) for r in found.collect()]
     assert len(set(rows)) == len(rows) == 20 * 12
     assert all(user != item for user, item in rows)
+
+
+def test_user_factors_go_to_few_item_blocks(spark):
+    data = spark.createDataFrame([(u, i, 1.0) for u in range(20) for i in range(20)], "user INT, item INT, rating FLOAT")
+    model = recommend.fit_als(data, "rating", max_iter=1)
+    blocks = [factors.rdd.getNumPartitions() for factors in (model.userFactors, model.itemFactors)]
+    assert blocks == [spark.sparkContext.defaultParallelism, 2]
+
+
+def test_latest_rating_holds_until_the_next_month_that_has_one(spark):
+    rated = spark.createDataFrame(
+        [(1, 1, 2, "2024-01-05"), (1, 1, 4, "2024-01-05"), (1, 1, 5, "2024-01-02"), (1, 1, 3, "2024-04-01"), (1, 2, 1, "2024-02-29")],
+        "user INT, item INT, rating INT, rated_at STRING").withColumn("rated_at", F.to_timestamp("rated_at"))
+    found = {(r.item, f"{r.month:%m}", r.rating, r.until and f"{r.until:%m}") for r in recommend.latest_by_month(rated).collect()}
+    assert found == {(1, "01", 4.0, "04"), (1, "04", 3.0, None), (2, "02", 1.0, None)}
