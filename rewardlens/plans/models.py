@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.context import new_work_dir, pin_utc
-from rewardlens.functions.routes import reward_issue_id, strict_int
+from rewardlens.functions.routes import REWARD_ISSUE, matches_route, reward_issue_id, strict_int
 from rewardlens.functions.times import instant
 from rewardlens.operators import recommend
 from rewardlens.sources import tables
@@ -22,7 +22,7 @@ def recommend_rewards(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 
 def issue_strengths(log: DataFrame, rewards: DataFrame) -> DataFrame:
     """``user_id, reward_id, strength``: how often each known reward was issued to each known user."""
-    issued = (log.where(F.col("user_id").isNotNull())
+    issued = (log.where(F.col("user_id").isNotNull() & matches_route("http_method", "http_path", REWARD_ISSUE))
               .select("user_id", strict_int(reward_issue_id()).alias("reward_id"))
               .where(F.col("reward_id").isNotNull()))
     known = rewards.select(F.col("id").alias("reward_id")).where(F.col("reward_id").isNotNull())

@@ -113,3 +113,17 @@ def test_latest_rating_holds_until_the_next_month_that_has_one(spark):
         "user INT, item INT, rating INT, rated_at STRING").withColumn("rated_at", F.to_timestamp("rated_at"))
     found = {(r.item, f"{r.month:%m}", r.rating, r.until and f"{r.until:%m}") for r in recommend.latest_by_month(rated).collect()}
     assert found == {(1, "01", 4.0, "04"), (1, "04", 3.0, None), (2, "02", 1.0, None)}
+
+
+def test_issue_counts_are_worked_out_once(spark):
+    worked = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def user(n):
+        worked.add(1)
+        return f"u{n % 7}"
+
+    counts = (spark.range(100).select(user("id").alias("user_id"), (F.col("id") % 11).cast("int").alias("reward_id"))
+              .groupBy("user_id", "reward_id").agg(F.count("*").alias("strength")))
+    recommend.recommend_from_strengths(counts, 3, max_iter=1).collect()
+    assert worked.value == 100
